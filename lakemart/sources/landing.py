@@ -143,27 +143,45 @@ def crawl(lines: DataFrame) -> DataFrame:
     )
 
 
-def land_lines(lines: DataFrame, root: str) -> None:
-    """Write landed lines back out as text files, one folder per source file.
-
-    Each source file becomes ``<root>/<folder>/file_name=<name>/part-*.txt``
-    with its lines in order. Rows are shuffled by file so one task writes each
-    file, and sorted by line number within it.
+def land_lines(lines: DataFrame, root: str) -> list[str]:
+    """Write landed lines back out as text files below their lake folders.
+
+    Each source file ``<folder>/<name>`` becomes
+    ``<root>/<folder>/file_name=<name>/part-*.txt`` with its lines in order:
+    rows are shuffled by file so one task writes each file, and sorted by line
+    number within it. Files already landed under other names are kept, so
+    files can arrive over several calls. Returns the folders written.
     """
-    out = lines.select(
-        folder_of(F.col("file_path")).alias("folder"),
-        file_name_of(F.col("file_path")).alias("file_name"),
-        "line_no",
-        "line",
-    )
-    (
-        out.repartition("folder", "file_name")
-        .sortWithinPartitions("folder", "file_name", "line_no")
-        .select("folder", "file_name", "line")
-        .write.mode("overwrite")
-        .partitionBy("folder", "file_name")
-        .text(root)
-    )
+    with_folder = lines.withColumn("_folder", folder_of(F.col("file_path")))
+    # One entry per lake folder (table): bounded by the number of tables.
+    folders = sorted(r[0] for r in with_folder.select("_folder").distinct().collect())
+    for folder in folders:
+        out = with_folder.where(F.col("_folder") == folder).select(
+            file_name_of(F.col("file_path")).alias("file_name"), "line_no", "line"
+        )
+        (
+            out.repartition("file_name")
+            .sortWithinPartitions("file_name", "line_no")
+            .select("file_name", "line")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name")
+            .text(f"{root.rstrip('/')}/{folder}")
+        )
+    return folders
+
+
+def landed_path(path: F.Column, root: str) -> F.Column:
+    """The ``<folder>/<name>`` of a file written by ``land_lines`` below ``root``."""
+    root_uri = root.rstrip("/")
+    relative = F.regexp_extract(path, r"^(?:file:)?" + _escape(root_uri) + r"/(.*)$", 1)
+    return F.regexp_replace(relative, r"file_name=([^/]*)/[^/]*$", "$1")
+
+
+def _escape(text: str) -> str:
+    import re
+
+    return re.escape(text.removeprefix("file:"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
