@@ -147,22 +147,28 @@ def land_lines(lines: DataFrame, root: str) -> list[str]:
     """Write landed lines back out as text files below their lake folders.
 
     Each source file ``<folder>/<name>`` becomes
-    ``<root>/<folder>/file_name=<name>/part-*.txt`` with its lines in order:
-    rows are shuffled by file so one task writes each file, and sorted by line
-    number within it. Files already landed under other names are kept, so
-    files can arrive over several calls. Returns the folders written.
+    ``<root>/<folder>/file_name=<name>/part-*.txt`` holding its lines in order.
+    A file's lines are joined into one text value first (a file is the unit
+    that is written and read whole anyway), so no write-side sort can reorder
+    them. Files already landed under other names are kept, so files can arrive
+    over several calls. Returns the folders written.
     """
     with_folder = lines.withColumn("_folder", folder_of(F.col("file_path")))
     # One entry per lake folder (table): bounded by the number of tables.
     folders = sorted(r[0] for r in with_folder.select("_folder").distinct().collect())
     for folder in folders:
-        out = with_folder.where(F.col("_folder") == folder).select(
-            file_name_of(F.col("file_path")).alias("file_name"), "line_no", "line"
+        files = (
+            with_folder.where(F.col("_folder") == folder)
+            .groupBy(file_name_of(F.col("file_path")).alias("file_name"))
+            .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
+            .select(
+                "file_name",
+                F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("text"),
+            )
         )
         (
-            out.repartition("file_name")
-            .sortWithinPartitions("file_name", "line_no")
-            .select("file_name", "line")
+            files.repartition("file_name")
+            .select("file_name", "text")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name")
@@ -190,7 +196,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task, which is what keeps line numbers
     exact; parallelism comes from the number of files.
     """
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     return lines_of_files(files.select(F.col("_metadata.file_path").alias("file_path"), "value"))
 
 
