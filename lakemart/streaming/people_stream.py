@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators.mutations import accepted
-from lakemart.plans.people import CALL_RULES, PEOPLE_COLUMNS
+from lakemart.plans.people import PEOPLE_COLUMNS, call_rules
 from lakemart.sources import catalog
 from lakemart.streaming.merge import merge_batch
 
@@ -45,7 +45,7 @@ def create_people_state(spark: SparkSession, table: str, root: str, people: Data
 
 def batch_changes(calls: DataFrame) -> DataFrame:
     """Per person in a batch: the last accepted call's values and the first call's time."""
-    ok = accepted(calls, CALL_RULES)
+    ok = accepted(calls, call_rules())
     return ok.groupBy("person_id").agg(
         F.max_by(F.struct("full_name", "age", "city", "call_id"), F.col("call_id")).alias("last"),
         F.min_by(F.struct("called_at", "call_id"), F.col("call_id")).alias("first"),
