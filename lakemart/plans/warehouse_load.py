@@ -257,7 +257,11 @@ class WarehouseLoader:
         staged = {}
         rejects = None
         for t in WAREHOUSE_TABLES:
-            checked = validate(fresh, t)
+            # Validate each line once: the checked lines are written aside and
+            # both the loaded rows and the rejects are read from that copy.
+            checked_path = f"{self.root}/_checked/load_batch={batch}/{t.name}"
+            validate(fresh, t).write.mode("errorifexists").parquet(checked_path)
+            checked = self.spark.read.parquet(checked_path)
             path = f"{self.root}/{t.name}/load_batch={batch}"
             loaded_rows(checked, t).write.mode("errorifexists").parquet(path)
             staged[t.name] = path
