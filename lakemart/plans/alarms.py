@@ -3,10 +3,14 @@ least 70, the moments the alarm starts, and approximate percentiles."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import month_start
+from lakemart.session import Workspace
+from lakemart.sources import catalog
 from lakemart.sources.tables import read_input
 
 CPU_METRIC = "CPUUtilization"
@@ -83,6 +87,32 @@ def alarm_transitions(samples: DataFrame, period: str = PERIOD, threshold: int =
     return marked.where(starts).select("host_id", "window_start", "previous_state", "mean_value")
 
 
+def notify_once(spark: SparkSession, transitions: DataFrame, outbox: str, path: str) -> DataFrame:
+    """Append one notification per alarm transition to the ``outbox`` table.
+
+    Transitions already in the outbox (same host and window) are skipped, so a
+    rerun sends nothing twice. Returns the notifications added by this call.
+    """
+    notes = transitions.select(
+        "host_id",
+        "window_start",
+        F.concat(
+            F.lit("CPU alarm on "), F.col("host_id"), F.lit(" at "),
+            F.date_format("window_start", "yyyy-MM-dd HH:mm"), F.lit(" UTC"),
+        ).alias("message"),
+    )
+    if catalog.table_exists(spark, outbox):
+        notes = notes.join(spark.table(outbox).select("host_id", "window_start"),
+                           ["host_id", "window_start"], "left_anti")
+    staged = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    notes.write.mode("errorifexists").parquet(staged)
+    added = spark.read.parquet(staged)
+    if not catalog.table_exists(spark, outbox):
+        catalog.create_table(spark, outbox, added.schema, f"{path.rstrip('/')}/outbox")
+    added.write.insertInto(outbox)
+    return added
+
+
 def hourly_percentiles(samples: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile per host and UTC hour.
 
@@ -116,7 +146,12 @@ def cpu_alarm(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cpu_alarm_transitions(spark: SparkSession, base: str) -> DataFrame:
-    return alarm_transitions(read_input(spark, base, "cpu_samples"))
+    ws = Workspace.create(spark, "transitions")
+    path = ws.fresh_path("alarm_transitions")
+    alarm_transitions(read_input(spark, base, "cpu_samples")).write.parquet(path)
+    transitions = spark.read.parquet(path)
+    notify_once(spark, transitions, ws.table("alarm_notifications"), ws.path("notifications"))
+    return transitions
 
 
 def cpu_percentiles_approx(spark: SparkSession, base: str) -> DataFrame:

@@ -179,7 +179,11 @@ def _stores(spark: SparkSession, base: str) -> ProfileStores:
 
 
 def profile_read_requests(spark: SparkSession, base: str) -> DataFrame:
-    entries, _ = write_entries(read_input(spark, base, "item_requests"))
+    ws = Workspace.create(spark, "requests")
+    entries, rejects = write_entries(read_input(spark, base, "item_requests"))
+    rejects.write.mode("overwrite").option("path", ws.path("request_rejects")).saveAsTable(
+        ws.table("request_rejects")
+    )
     return entries
 
 

@@ -77,6 +77,14 @@ class ReportStore:
         path = self._write_year(monthly_sales(fact, client, item, year), year)
         catalog.switch_partition(self.spark, self.table, {"report_year": year}, path)
 
+    def procedure(self, fact: DataFrame, client: DataFrame, item: DataFrame):
+        """The refresh bound to its source tables: a routine whose only argument is the year."""
+
+        def refresh_monthly_sales(year: int) -> None:
+            self.refresh(year, fact, client, item)
+
+        return refresh_monthly_sales
+
     def backfill(self, fact: DataFrame, client: DataFrame, item: DataFrame) -> list[int]:
         """Store every calendar year present in ``fact`` that is not stored yet.
 
@@ -147,9 +155,9 @@ def report_store(spark: SparkSession, ws: Workspace) -> ReportStore:
 
 def monthly_sales_refresh(spark: SparkSession, base: str) -> DataFrame:
     store = report_store(spark, Workspace.create(spark, "refresh"))
-    inputs = _inputs(spark, base)
+    refresh_monthly_sales = store.procedure(*_inputs(spark, base))
     for year in (2024, 2025, 2025):
-        store.refresh(year, *inputs)
+        refresh_monthly_sales(year)
     return store.read()
 
 

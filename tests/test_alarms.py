@@ -114,3 +114,15 @@ def test_approx_orders_within_five_percent(spark, sf001, duck):
     for r in A.monthly_orders_approx(spark, sf001).collect():
         assert r.line_count == lines[r.report_month]
         assert abs(r.approx_orders - exact[r.report_month]) <= 0.05 * exact[r.report_month]
+
+
+def test_one_notification_per_transition(spark):
+    from lakemart.session import Workspace
+
+    rows = [sample("h", 0, "80"), sample("h", 5, "10"), sample("h", 10, "90")]
+    transitions = A.alarm_transitions(spark.createDataFrame(rows, SAMPLE_SCHEMA))
+    ws = Workspace.create(spark, "test-notify")
+    outbox = ws.table("outbox")
+    assert A.notify_once(spark, transitions, outbox, ws.path("n")).count() == 2
+    assert A.notify_once(spark, transitions, outbox, ws.path("n")).count() == 0
+    assert spark.table(outbox).count() == 2
