@@ -76,6 +76,13 @@ def replace_table_state(spark: SparkSession, table: str, next_state: DataFrame,
     switch_location(spark, table, path)
 
 
+def append(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Append ``rows`` to ``table``, matched by column name and cast to the table's types."""
+    target = spark.table(table).schema
+    shaped = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
+    shaped.write.insertInto(table)
+
+
 def _partition_spec(values: Mapping[str, object]) -> tuple[str, dict[str, object]]:
     spec = ", ".join(f"`{k}` = :v{i}" for i, k in enumerate(values))
     args = {f"v{i}": v for i, v in enumerate(values.values())}

@@ -33,6 +33,23 @@ def land_table(df: DataFrame, root: str, database: str, schema: str, table: str)
     return path
 
 
+def inventory_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files and bytes per folder below ``root``, from file listings only.
+
+    The ``binaryFile`` source with only ``path`` and ``length`` selected lists
+    the files without reading their contents.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length")
+    )
+    return files.groupBy(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes")
+    )
+
+
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a landed CSV folder with a known schema.
 

@@ -111,3 +111,16 @@ def test_null_rates_of_empty_table(spark):
 
     got = null_rates(spark.createDataFrame([], "a int, b string")).collect()
     assert {(r.column_name, r.nulls, r.rows, r.rate) for r in got} == {("a", 0, 0, None), ("b", 0, 0, None)}
+
+
+def test_append_casts_to_table_types_and_file_inventory(spark):
+    from lakemart.sources import catalog
+
+    ws = Workspace.create(spark, "test-append")
+    table = ws.table("t")
+    catalog.create_table(spark, table, spark.createDataFrame([], "id bigint, amount decimal(14,2)").schema, ws.path("t"))
+    catalog.append(spark, table, spark.createDataFrame([("2.5", 7)], "amount string, id int"))
+    catalog.append(spark, table, spark.createDataFrame([("1", 8)], "amount string, id int"))
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [(7, D("2.50")), (8, D("1.00"))]
+    listing = {r.folder.rsplit("/", 1)[-1]: (r.files, r.bytes) for r in lake.inventory_files(spark, ws.path("t")).collect()}
+    assert listing["t"][0] >= 2 and listing["t"][1] > 0
