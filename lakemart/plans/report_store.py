@@ -106,7 +106,9 @@ class ReportStore:
         rows = monthly_sales(fact, client, item).withColumn(
             "report_year", F.year("report_month")
         ).where(F.col("report_year").isin(todo))
-        rows.repartition("report_year").write.partitionBy("report_year").parquet(staged)
+        # The aggregate's output is already spread over tasks by group key; each
+        # task writes a file per year it holds, so no year funnels into one task.
+        rows.write.partitionBy("report_year").parquet(staged)
         written = _partition_years(self.spark.read.parquet(staged).inputFiles())
         for year in todo:
             path = f"{staged}/report_year={year}"

@@ -21,7 +21,9 @@ from lakemart.plans.people import PEOPLE_COLUMNS, call_rules
 from lakemart.sources import catalog
 from lakemart.streaming.merge import merge_batch
 
-BUCKETS = 16
+# Hash buckets of person_id; a micro-batch rewrites only the buckets it touches,
+# so more buckets mean smaller rewrites per batch on a large table.
+BUCKETS = 64
 
 
 def bucket_of(key: F.Column, buckets: int = BUCKETS) -> F.Column:
@@ -37,7 +39,8 @@ def create_people_state(spark: SparkSession, table: str, root: str, people: Data
         bucket_of(F.col("person_id")).alias("bucket"),
     )
     path = f"{root.rstrip('/')}/people"
-    state.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    salt = F.pmod(F.hash("person_id"), F.lit(8))
+    state.repartition(F.col("bucket"), salt).write.mode("errorifexists").partitionBy("bucket").parquet(path)
     catalog.create_table(spark, table, state.schema, path, ["bucket"])
     spark.sql("ALTER TABLE IDENTIFIER(:t) RECOVER PARTITIONS", args={"t": table})
     spark.catalog.refreshTable(table)
