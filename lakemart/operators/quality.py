@@ -38,6 +38,26 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` that differ only by case or surrounding spaces.
+
+    One row per normalised value (trimmed, lower-cased) written in more than
+    one way: ``spellings`` counts the distinct raw forms, ``variants`` lists
+    them sorted, ``rows`` counts the rows. Nulls are left out.
+    """
+    raw = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    normalised = F.lower(F.trim(F.col(column)))
+    return (
+        raw.groupBy(normalised.alias("normalized_value"))
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.array_sort(F.collect_list(column)).alias("variants"),
+            F.sum("_n").cast("bigint").alias("rows"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+
+
 def exact_repeats(df: DataFrame) -> DataFrame:
     """Distinct rows occurring two or more times, with ``copies`` (nulls compare equal)."""
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.quality import (
     duplicate_keys,
+    spelling_variants,
     exact_repeats,
     not_true,
     null_rates,
@@ -91,6 +92,10 @@ def dq_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_keys(read_input(spark, base, "client_dim"), "client_id")
 
 
+def dq_city_variants(spark: SparkSession, base: str) -> DataFrame:
+    return spelling_variants(read_input(spark, base, "client_dim"), "client_city")
+
+
 def fact_orphan_keys(spark: SparkSession, base: str) -> DataFrame:
     return orphan_keys(
         read_input(spark, base, "order_lines"),
@@ -157,3 +162,16 @@ FROM order_lines f
 WHERE item_id IS NULL OR NOT EXISTS (SELECT 1 FROM item_dim i WHERE i.item_id = f.item_id)
 GROUP BY item_id
 """
+
+DQ_CITY_VARIANTS_SQL = """
+WITH raw AS (
+  SELECT client_city, COUNT(*) AS n FROM client_dim WHERE client_city IS NOT NULL GROUP BY client_city
+)
+SELECT lower(trim(client_city)) AS normalized_value,
+       COUNT(*) AS spellings,
+       list_sort(list(client_city)) AS variants,
+       CAST(SUM(n) AS BIGINT) AS rows
+FROM raw
+GROUP BY 1
+HAVING COUNT(*) > 1
+"""

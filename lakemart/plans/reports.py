@@ -81,6 +81,36 @@ def monthly_sales(
     )
 
 
+def year_over_year(fact: DataFrame, client: DataFrame, item: DataFrame, year: int) -> DataFrame:
+    """Net totals of ``year`` against ``year - 1`` per month of year, client city and
+    item category, with the change (null when either year has no total).
+
+    Both years come from one scan (a two-year range filter) and one
+    aggregation that pivots the year into two columns, so no join is needed
+    and null cities or categories stay their own groups.
+    """
+    facts = fact.select("client_id", "item_id", "order_ts", "net_amount").where(
+        in_year(F.col("order_ts"), year - 1) | in_year(F.col("order_ts"), year)
+    )
+    joined = star_join(
+        facts,
+        [
+            (client.select("client_id", "client_city"), "client_id"),
+            (item.select("item_id", "item_category"), "item_id"),
+        ],
+    )
+    current = F.year("order_ts") == year
+    totals = joined.groupBy(
+        F.month("order_ts").alias("month_of_year"), "client_city", "item_category"
+    ).agg(
+        F.sum(F.when(~current, F.col("net_amount"))).cast("decimal(18,2)").alias("net_previous"),
+        F.sum(F.when(current, F.col("net_amount"))).cast("decimal(18,2)").alias("net_current"),
+    )
+    return totals.withColumn(
+        "net_change", (F.col("net_current") - F.col("net_previous")).cast("decimal(18,2)")
+    )
+
+
 def read_top(report: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` report rows overall: month ascending, then largest total first.
 
@@ -163,6 +193,15 @@ def monthly_sales_report(spark: SparkSession, base: str, year: int = 2025) -> Da
     )
 
 
+def sales_year_over_year(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
+    return year_over_year(
+        read_input(spark, base, "order_lines"),
+        read_input(spark, base, "client_dim"),
+        read_input(spark, base, "item_dim"),
+        year,
+    )
+
+
 def shop_top_cities(spark: SparkSession, base: str) -> DataFrame:
     return top_cities(read_input(spark, base, "payments"), read_input(spark, base, "renters"))
 
@@ -221,3 +260,22 @@ GROUP BY r.customer_id, r.first_name, r.last_name
 HAVING COUNT(x.rental_id) >= 20
 ORDER BY rentals DESC, r.customer_id
 """
+
+SALES_YEAR_OVER_YEAR_SQL = """
+SELECT CAST(month(f.order_ts AT TIME ZONE 'UTC') AS INTEGER) AS month_of_year,
+       c.client_city,
+       i.item_category,
+       CAST(SUM(f.net_amount) FILTER (WHERE year(f.order_ts AT TIME ZONE 'UTC') = 2024) AS DECIMAL(18,2))
+         AS net_previous,
+       CAST(SUM(f.net_amount) FILTER (WHERE year(f.order_ts AT TIME ZONE 'UTC') = 2025) AS DECIMAL(18,2))
+         AS net_current,
+       CAST(CAST(SUM(f.net_amount) FILTER (WHERE year(f.order_ts AT TIME ZONE 'UTC') = 2025) AS DECIMAL(18,2))
+          - CAST(SUM(f.net_amount) FILTER (WHERE year(f.order_ts AT TIME ZONE 'UTC') = 2024) AS DECIMAL(18,2))
+          AS DECIMAL(18,2)) AS net_change
+FROM order_lines f
+JOIN client_dim c ON f.client_id = c.client_id
+JOIN item_dim i ON f.item_id = i.item_id
+WHERE f.order_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND f.order_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+GROUP BY 1, 2, 3
+"""

@@ -283,6 +283,27 @@ class WarehouseLoader:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.name(name)).drop("load_batch")
 
+    def summary(self) -> DataFrame:
+        """Per warehouse table: files loaded, rows loaded and lines rejected.
+
+        The three counts come from one aggregation over tagged rows of the load
+        log, the loaded tables and the quarantine, without joins.
+        """
+        def tagged(df: DataFrame, table: Column, kind: str) -> DataFrame:
+            return df.select(table.alias("table_name"), "file_path", F.lit(kind).alias("kind"))
+
+        parts = [tagged(self.table("load_log"), F.col("table_name"), "file")]
+        parts += [tagged(self.table(t.name), F.lit(t.name), "row") for t in WAREHOUSE_TABLES]
+        parts.append(tagged(self.table("load_rejects"), F.col("table_name"), "reject"))
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows.groupBy("table_name").agg(
+            F.count_if(F.col("kind") == "file").alias("files"),
+            F.count_if(F.col("kind") == "row").alias("loaded_rows"),
+            F.count_if(F.col("kind") == "reject").alias("rejected_lines"),
+        )
+
 
 def mixed_timestamps(lines: DataFrame) -> DataFrame:
     """The fourth field of order lines with eight fields, parsed by the accepted formats.
@@ -311,6 +332,13 @@ def warehouse_csv_load(spark: SparkSession, base: str) -> DataFrame:
     return loader.table("fct_order")
 
 
+def bulk_load_summary(spark: SparkSession, base: str) -> DataFrame:
+    ws = Workspace.create(spark, "loadsummary")
+    loader = WarehouseLoader(spark, ws.database, ws.path("warehouse"))
+    loader.load(read_input(spark, base, "csv_landing"))
+    return loader.summary()
+
+
 def csv_load_rejects(spark: SparkSession, base: str) -> DataFrame:
     return reject_lines(read_input(spark, base, "csv_landing"))
 

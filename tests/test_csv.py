@@ -259,3 +259,16 @@ def test_valid_instants_read_in_utc(spark):
     df = spark.createDataFrame([("2024-02-29T23:59:59.5",), ("7/4/2025 09:30",)], "t string")
     got = [r[0] for r in df.select(parse_timestamp(F.col("t"))).collect()]
     assert got == [dt.datetime(2024, 2, 29, 23, 59, 59, 500000), dt.datetime(2025, 7, 4, 9, 30)]
+
+
+def test_bulk_load_summary_matches_model(spark, sf001):
+    df = read_input(spark, sf001, "csv_landing")
+    rows = [tuple(r) for r in df.collect()]
+    got = {r.table_name: (r.files, r.loaded_rows, r.rejected_lines)
+           for r in warehouse_load.bulk_load_summary(spark, sf001).collect()}
+    for table, kinds in ((warehouse_load.ORDERS, M.ORDER_KINDS), (warehouse_load.CLIENTS, M.CLIENT_KINDS),
+                         (warehouse_load.ITEMS, M.ITEM_KINDS)):
+        model = M.validate(rows, table.folder, kinds)
+        files = {r[0] for r in rows if r[0].startswith(table.folder + "/")}
+        ok = sum(1 for good, _ in model.values() if good)
+        assert got[table.name] == (len(files), ok, len(model) - ok)

@@ -124,3 +124,9 @@ def test_append_casts_to_table_types_and_file_inventory(spark):
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [(7, D("2.50")), (8, D("1.00"))]
     listing = {r.folder.rsplit("/", 1)[-1]: (r.files, r.bytes) for r in lake.inventory_files(spark, ws.path("t")).collect()}
     assert listing["t"][0] >= 2 and listing["t"][1] > 0
+
+
+def test_city_variants(spark, sf001, duck):
+    got = rows_of(facts.dq_city_variants(spark, sf001))
+    assert got == sql_rows(duck, facts.DQ_CITY_VARIANTS_SQL)
+    assert all(r[1] > 1 and r[1] == len(r[2]) for r in got)

@@ -195,3 +195,7 @@ def test_backfill_restart_redoes_only_missing_years(spark):
     assert store.backfill(fact, clients, items) == [2026]
     assert store.backfill(fact, clients, items) == []
     assert store.read().count() == 6
+
+
+def test_year_over_year_matches_sql(spark, sf001, duck):
+    assert rows_of(reports.sales_year_over_year(spark, sf001)) == sql_rows(duck, reports.SALES_YEAR_OVER_YEAR_SQL)
