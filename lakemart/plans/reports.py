@@ -214,7 +214,7 @@ def shop_frequent_customers(spark: SparkSession, base: str) -> DataFrame:
     return frequent_customers(read_input(spark, base, "renters"), read_input(spark, base, "rentals"))
 
 
-# Reference SQL (DuckDB dialect, over views named after the input tables) that
+# SQL in the DuckDB dialect, over views named after the input tables, that
 # states what the jobs above return.
 
 MONTHLY_SALES_2025_SQL = """
