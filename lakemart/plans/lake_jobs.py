@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from lakemart.functions.csv import field
 from lakemart.functions.text import diff_status
 from lakemart.operators.topk import top_k
 from lakemart.session import Workspace
