@@ -142,10 +142,12 @@ def monthly_distinct_orders(fact: DataFrame, relative_error: float = 0.01) -> Da
 
 
 def cpu_alarm(spark: SparkSession, base: str) -> DataFrame:
+    """Five-minute windows whose mean CPU utilization is at least 70."""
     return breaches(read_input(spark, base, "cpu_samples"))
 
 
 def cpu_alarm_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Moments each host enters the alarm state; one notification is stored per transition."""
     ws = Workspace.create(spark, "transitions")
     path = ws.fresh_path("alarm_transitions")
     alarm_transitions(read_input(spark, base, "cpu_samples")).write.parquet(path)
@@ -155,10 +157,12 @@ def cpu_alarm_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cpu_percentiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 95th percentile of CPU utilization per host and hour."""
     return hourly_percentiles(read_input(spark, base, "cpu_samples"))
 
 
 def monthly_orders_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Line count and approximate distinct orders per month."""
     return monthly_distinct_orders(read_input(spark, base, "order_lines"))
 
 

@@ -62,6 +62,7 @@ def delete_from_table(spark: SparkSession, table: str, predicate: Column, path:
 
 
 def fact_filter_and_in(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines of client 1 and a list of items."""
     return filter_rows(
         read_input(spark, base, "order_lines"),
         {"client_id": EXAMPLE_CLIENT},
@@ -70,6 +71,7 @@ def fact_filter_and_in(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_delete_where(spark: SparkSession, base: str) -> DataFrame:
+    """Store the facts, delete lines with a negative net amount, read the table back."""
     ws = Workspace.create(spark, "delete")
     table = store_fact_table(spark, ws, read_input(spark, base, "order_lines"))
     delete_from_table(spark, table, F.col("net_amount") < 0, ws.fresh_path("fct_order"))
@@ -77,26 +79,32 @@ def fact_delete_where(spark: SparkSession, base: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, base: str) -> DataFrame:
+    """A hundred order lines, to check that the table is readable."""
     return preview(read_input(spark, base, "order_lines"), 100)
 
 
 def order_line_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines loaded more than once, with their number of copies."""
     return exact_repeats(read_input(spark, base, "order_lines").select(*FACT_COLUMNS))
 
 
 def dq_null_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Null count and rate of every fact column."""
     return null_rates(read_input(spark, base, "order_lines").select(*FACT_COLUMNS))
 
 
 def dq_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Client keys present more than once in the client dimension."""
     return duplicate_keys(read_input(spark, base, "client_dim"), "client_id")
 
 
 def dq_city_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Client cities written in more than one way."""
     return spelling_variants(read_input(spark, base, "client_dim"), "client_city")
 
 
 def fact_orphan_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines the star join drops, per dimension and key value."""
     return orphan_keys(
         read_input(spark, base, "order_lines"),
         [

@@ -162,6 +162,7 @@ def _export_facts(spark: SparkSession, base: str, ws: Workspace) -> tuple[DataFr
 
 
 def lake_land_table(spark: SparkSession, base: str) -> DataFrame:
+    """Land the client dimension as headed CSV in the lake and read it back."""
     clients = read_input(spark, base, "client_dim")
     ws = Workspace.create(spark, "land")
     path = land_table(clients, ws.path("lake"), "lake_db", "bl_dm", "client_dim")
@@ -169,10 +170,12 @@ def lake_land_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lake_file_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Files, lines and bytes per landed folder."""
     return inventory(read_input(spark, base, "csv_landing"))
 
 
 def lake_crawl_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Land the CSV files, infer one table per folder and register it in the catalog."""
     lines = read_input(spark, base, "csv_landing")
     ws = Workspace.create(spark, "crawl")
     root = ws.path("lake")
@@ -188,16 +191,19 @@ def lake_crawl_schema(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dq_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Added, missing and retyped columns of each landed customer file."""
     return schema_drift(
         read_input(spark, base, "csv_landing"), CUSTOMER_FOLDER, EXPECTED_CUSTOMER_COLUMNS
     )
 
 
 def customers_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Landed customers per country, the fifty largest countries."""
     return count_by_country(read_input(spark, base, "csv_landing"))
 
 
 def export_by_day_job(spark: SparkSession, base: str) -> DataFrame:
+    """Export host metric samples in day folders and read them back."""
     samples = read_input(spark, base, "cpu_samples")
     ws = Workspace.create(spark, "byday")
     path = ws.path("lake", "cpu_samples_by_day")
@@ -207,6 +213,7 @@ def export_by_day_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fact_export_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Export the facts in month folders, expose them as an external table, read it."""
     ws = Workspace.create(spark, "bymonth")
     _, table = _export_facts(spark, base, ws)
     return spark.table(table)
@@ -215,12 +222,14 @@ def fact_export_by_month(spark: SparkSession, base: str) -> DataFrame:
 def exported_months_scan(
     spark: SparkSession, base: str, months: tuple[str, ...] = ("2025-01", "2025-02", "2025-03")
 ) -> DataFrame:
+    """Per-month summary of the exported facts, reading only the requested months."""
     ws = Workspace.create(spark, "scan")
     _, table = _export_facts(spark, base, ws)
     return month_summary(scan_months(spark, table, list(months)))
 
 
 def fact_reconcile_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Compare row counts of the facts and their exported copy."""
     ws = Workspace.create(spark, "reconcile")
     facts, table = _export_facts(spark, base, ws)
     return reconcile(facts, spark.table(table))

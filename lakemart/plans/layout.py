@@ -175,12 +175,14 @@ def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataF
 
 
 def layout_distribute(spark: SparkSession, base: str) -> DataFrame:
+    """Store the fact table in buckets on client_id with replicated dimensions; read it back."""
     wh = Warehouse(spark, Workspace.create(spark, "distribute"))
     wh.store_tuned(*_inputs(spark, base))
     return spark.table(wh.name("fct_order")).select(*FACT_COLUMNS)
 
 
 def layout_sort(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
+    """Store the fact table clustered by time and client; read one year."""
     ws = Workspace.create(spark, "sort")
     fact, _, _ = _inputs(spark, base)
     table = ws.table("fct_order")
@@ -189,12 +191,14 @@ def layout_sort(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
 
 
 def layout_compression(spark: SparkSession, base: str) -> DataFrame:
+    """Stored size of the fact table per compression codec, ranked."""
     ws = Workspace.create(spark, "compression")
     fact, _, _ = _inputs(spark, base)
     return compression_sizes(spark, fact, ws.path("copies"))
 
 
 def layout_column_info(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored fact column with its type and Parquet encodings."""
     ws = Workspace.create(spark, "columns")
     fact, _, _ = _inputs(spark, base)
     path = ws.path("fct_order")
@@ -212,6 +216,7 @@ def layout_column_info(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layout_table_info(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, size, distribution style and first sort key of the warehouse tables."""
     ws = Workspace.create(spark, "tableinfo")
     fact, client, item = _inputs(spark, base)
     wh = Warehouse(spark, ws)
@@ -226,6 +231,7 @@ def layout_table_info(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layout_before_after(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
+    """The 2025 report on plain and tuned layouts: row counts and equality; timings are stored."""
     inputs = _inputs(spark, base)
     plain = Warehouse(spark, Workspace.create(spark, "plain"))
     plain.store_plain(*inputs)

@@ -179,6 +179,7 @@ def _stores(spark: SparkSession, base: str) -> ProfileStores:
 
 
 def profile_read_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Batch-write request entries, one row per put or delete; rejects are stored."""
     ws = Workspace.create(spark, "requests")
     entries, rejects = write_entries(read_input(spark, base, "item_requests"))
     rejects.write.mode("overwrite").option("path", ws.path("request_rejects")).saveAsTable(
@@ -188,46 +189,56 @@ def profile_read_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile_store_load(spark: SparkSession, base: str) -> DataFrame:
+    """The profile store built from all batch-write requests."""
     return _stores(spark, base).store()
 
 
 def profile_batch_get(spark: SparkSession, base: str) -> DataFrame:
+    """Items for the keys of every batch-get request, misses omitted."""
     stores = _stores(spark, base)
     keys = requested_keys(read_input(spark, base, "item_requests"), "profile_store")
     return stores.batch_get(keys)
 
 
 def profile_hit_miss(spark: SparkSession, base: str) -> DataFrame:
+    """Every requested key with whether the store holds it."""
     stores = _stores(spark, base)
     keys = requested_keys(read_input(spark, base, "item_requests"), "profile_store")
     return stores.hit_miss(keys)
 
 
 def profile_scan_city(spark: SparkSession, base: str) -> DataFrame:
+    """Items whose city is exactly the example city."""
     return _stores(spark, base).scan(city_is(F.col("item"), EXAMPLE_CITY))
 
 
 def profile_scan_age_ge(spark: SparkSession, base: str) -> DataFrame:
+    """Items whose numeric age is at least the example minimum."""
     return _stores(spark, base).scan(age_at_least(F.col("item"), EXAMPLE_MIN_AGE))
 
 
 def profile_query_key(spark: SparkSession, base: str) -> DataFrame:
+    """The item stored under the example key, read from its bucket."""
     return _stores(spark, base).get(EXAMPLE_KEY)
 
 
 def profile_count(spark: SparkSession, base: str) -> DataFrame:
+    """Item count and count matching the age filter."""
     return _stores(spark, base).count(age_at_least(F.col("item"), EXAMPLE_MIN_AGE))
 
 
 def profile_flatten(spark: SparkSession, base: str) -> DataFrame:
+    """Items as typed columns, landed as a lake table."""
     return _stores(spark, base).land_flat()
 
 
 def profile_city_index(spark: SparkSession, base: str) -> DataFrame:
+    """The city index of the store, stored clustered by city."""
     return _stores(spark, base).city_index()
 
 
 def profile_signup_window(spark: SparkSession, base: str) -> DataFrame:
+    """Items whose signup falls in the example window."""
     items = _stores(spark, base).store()
     signup = signup_instant(F.col("item"))
     return items.select(KEY, signup.alias("signup_ts")).where(

@@ -156,6 +156,7 @@ def report_store(spark: SparkSession, ws: Workspace) -> ReportStore:
 
 
 def monthly_sales_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh 2024, then 2025 twice, into a new report table and read it back."""
     store = report_store(spark, Workspace.create(spark, "refresh"))
     refresh_monthly_sales = store.procedure(*_inputs(spark, base))
     for year in (2024, 2025, 2025):
@@ -164,12 +165,14 @@ def monthly_sales_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_sales_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Store the report for every year present in the facts and read it back."""
     store = report_store(spark, Workspace.create(spark, "backfill"))
     store.backfill(*_inputs(spark, base))
     return store.read()
 
 
 def report_read_top(spark: SparkSession, base: str) -> DataFrame:
+    """Store the 2025 report and read its first hundred rows by month and largest total."""
     store = report_store(spark, Workspace.create(spark, "readtop"))
     store.refresh(2025, *_inputs(spark, base))
     return read_top(store.read(2025), 100)

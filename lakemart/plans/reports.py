@@ -177,6 +177,7 @@ def frequent_customers(renters: DataFrame, rentals: DataFrame, minimum: int = 20
 
 
 def order_lines_enriched(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines with their client and item attributes: the star join behind the reports."""
     return enrich_order_lines(
         read_input(spark, base, "order_lines"),
         read_input(spark, base, "client_dim"),
@@ -185,6 +186,7 @@ def order_lines_enriched(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_sales_report(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
+    """The monthly sales report for ``year`` (orders, net total, mean line amount)."""
     return monthly_sales(
         read_input(spark, base, "order_lines"),
         read_input(spark, base, "client_dim"),
@@ -194,6 +196,7 @@ def monthly_sales_report(spark: SparkSession, base: str, year: int = 2025) -> Da
 
 
 def sales_year_over_year(spark: SparkSession, base: str, year: int = 2025) -> DataFrame:
+    """Net totals of ``year`` against the previous year per month, city and category."""
     return year_over_year(
         read_input(spark, base, "order_lines"),
         read_input(spark, base, "client_dim"),
@@ -203,14 +206,17 @@ def sales_year_over_year(spark: SparkSession, base: str, year: int = 2025) -> Da
 
 
 def shop_top_cities(spark: SparkSession, base: str) -> DataFrame:
+    """The ten customer cities with the largest payment totals."""
     return top_cities(read_input(spark, base, "payments"), read_input(spark, base, "renters"))
 
 
 def shop_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Rental-shop revenue per month, in month order."""
     return monthly_revenue(read_input(spark, base, "payments"))
 
 
 def shop_frequent_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers with at least twenty rentals, most rentals first."""
     return frequent_customers(read_input(spark, base, "renters"), read_input(spark, base, "rentals"))
 
 

@@ -326,6 +326,7 @@ def mixed_timestamps(lines: DataFrame) -> DataFrame:
 
 
 def warehouse_csv_load(spark: SparkSession, base: str) -> DataFrame:
+    """Bulk-load the landed warehouse CSV files; returns the loaded order rows."""
     ws = Workspace.create(spark, "csvload")
     loader = WarehouseLoader(spark, ws.database, ws.path("warehouse"))
     loader.load(read_input(spark, base, "csv_landing"))
@@ -333,6 +334,7 @@ def warehouse_csv_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bulk_load_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Bulk-load the landed warehouse CSV files; returns files, rows and rejects per table."""
     ws = Workspace.create(spark, "loadsummary")
     loader = WarehouseLoader(spark, ws.database, ws.path("warehouse"))
     loader.load(read_input(spark, base, "csv_landing"))
@@ -340,8 +342,10 @@ def bulk_load_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def csv_load_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed warehouse line the bulk load rejects, with a reason."""
     return reject_lines(read_input(spark, base, "csv_landing"))
 
 
 def parse_mixed_timestamps(spark: SparkSession, base: str) -> DataFrame:
+    """Order timestamps of landed order files parsed from their mixed text formats."""
     return mixed_timestamps(read_input(spark, base, "csv_landing"))
