@@ -199,3 +199,43 @@ def test_backfill_restart_redoes_only_missing_years(spark):
 
 def test_year_over_year_matches_sql(spark, sf001, duck):
     assert rows_of(reports.sales_year_over_year(spark, sf001)) == sql_rows(duck, reports.SALES_YEAR_OVER_YEAR_SQL)
+
+
+def test_hot_client_join_is_split(spark):
+    from pyspark.sql import Row
+
+    # Made-up facts: one client holds a third of all lines.
+    n = 30000
+    fact = spark.range(n).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 5000).alias("client_id"),
+        (F.col("id") % 20).alias("item_id"),
+        F.lit("2025-03-01 00:00:00").cast("timestamp").alias("order_ts"),
+        F.lit(1.5).cast("decimal(14,2)").alias("net_amount"),
+    )
+    clients = spark.range(5000).select(
+        F.col("id").alias("client_id"), F.concat(F.lit("city"), (F.col("id") % 50).cast("string")).alias("client_city")
+    )
+    items = spark.createDataFrame([Row(item_id=i, item_category=f"c{i % 4}") for i in range(20)])
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        report = reports.monthly_sales(fact, clients, items, 2025)
+        total = sum(r.total_net_amount for r in report.collect())
+        plan = physical_plan(report)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert total == D("1.50") * n
