@@ -146,29 +146,25 @@ def crawl(lines: DataFrame) -> DataFrame:
 def land_lines(lines: DataFrame, root: str) -> list[str]:
     """Write landed lines back out as text files below their lake folders.
 
-    Each source file ``<folder>/<name>`` becomes
-    ``<root>/<folder>/file_name=<name>/part-*.txt`` holding its lines in order.
-    A file's lines are joined into one text value first (a file is the unit
-    that is written and read whole anyway), so no write-side sort can reorder
-    them. Files already landed under other names are kept, so files can arrive
-    over several calls. Returns the folders written.
+    Each source file ``<folder>/<name>`` becomes the folder
+    ``<root>/<folder>/file_name=<name>/`` of one or more part files that hold
+    its lines in order. Lines are range-partitioned on ``(file, line_no)`` and
+    sorted within each task, so a very large file is written by several tasks
+    (part files numbered in line order) instead of one. Files already landed
+    under other names are kept, so files can arrive over several calls.
+    Returns the folders written.
     """
     with_folder = lines.withColumn("_folder", folder_of(F.col("file_path")))
     # One entry per lake folder (table): bounded by the number of tables.
     folders = sorted(r[0] for r in with_folder.select("_folder").distinct().collect())
     for folder in folders:
-        files = (
-            with_folder.where(F.col("_folder") == folder)
-            .groupBy(file_name_of(F.col("file_path")).alias("file_name"))
-            .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
-            .select(
-                "file_name",
-                F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("text"),
-            )
+        out = with_folder.where(F.col("_folder") == folder).select(
+            file_name_of(F.col("file_path")).alias("file_name"), "line_no", "line"
         )
         (
-            files.repartition("file_name")
-            .select("file_name", "text")
+            out.repartitionByRange("file_name", "line_no")
+            .sortWithinPartitions("file_name", "line_no")
+            .select("file_name", "line")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name")
@@ -178,7 +174,7 @@ def land_lines(lines: DataFrame, root: str) -> list[str]:
 
 
 def landed_path(path: F.Column, root: str) -> F.Column:
-    """The ``<folder>/<name>`` of a file written by ``land_lines`` below ``root``."""
+    """The ``<folder>/<name>`` of a part file written by ``land_lines`` below ``root``."""
     root_uri = root.rstrip("/")
     relative = F.regexp_extract(path, r"^(?:file:)?" + _escape(root_uri) + r"/(.*)$", 1)
     return F.regexp_replace(relative, r"file_name=([^/]*)/[^/]*$", "$1")
@@ -190,23 +186,54 @@ def _escape(text: str) -> str:
     return re.escape(text.removeprefix("file:"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files below ``path``, as ``(file_path, line_no, line)``.
+def raw_lines(reader_output: DataFrame) -> DataFrame:
+    """Lines as read by the text source (``lineSep`` ``\\n``), with the part file,
+    the split they came from and their position in the task's input."""
+    return reader_output.select(
+        F.col("_metadata.file_path").alias("part_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
 
-    Each file is read whole by one task, which is what keeps line numbers
-    exact; parallelism comes from the number of files.
-    """
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    return lines_of_files(files.select(F.col("_metadata.file_path").alias("file_path"), "value"))
 
+def number_lines(raw: DataFrame, source: F.Column) -> DataFrame:
+    """Exact 1-based line numbers per source file for lines read in parallel splits.
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """``(file_path, value)`` rows of whole file text → one row per line."""
-    parts = files.select(
-        "file_path",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-        F.size(F.split(F.col("value"), "\n")).alias("n"),
-        F.col("value").endswith("\n").alias("ends_with_newline"),
+    ``raw`` comes from ``raw_lines``; ``source`` names the source file of a
+    part file. Within a split, lines keep their order and consecutive
+    positions, so a line's number is its offset in the split plus the line
+    count of all earlier splits of the same source (part files in name
+    order, then split start). The per-split table has one row per file split,
+    so it is small next to the lines; no single task ever holds a whole file.
+    """
+    tagged = raw.withColumn("_source", source)
+    splits = tagged.groupBy("_source", "part_path", "block").agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("_source").orderBy("part_path", "block")
+    offsets = splits.withColumn("_offset", F.sum("_n").over(earlier) - F.col("_n")).drop("_n")
+    numbered = tagged.join(offsets, ["_source", "part_path", "block"])
+    return numbered.select(
+        F.col("_source").alias("file_path"),
+        (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line",
     )
-    kept = parts.where(~(F.col("ends_with_newline") & (F.col("pos") == F.col("n") - 1)))
-    return kept.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def text_reader(spark: SparkSession):
+    """A text reader that splits lines on ``\\n`` only, so carriage returns stay in the text."""
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").format("text")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files below ``path`` as ``(file_path, line_no, line)``."""
+    raw = raw_lines(text_reader(spark).load(path))
+    return number_lines(raw, F.col("part_path"))
+
+
+def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of files written by ``land_lines`` below ``root``, as
+    ``(file_path, line_no, line)`` with ``file_path`` the original ``<folder>/<name>``."""
+    raw = raw_lines(text_reader(spark).load(root))
+    return number_lines(raw, landed_path(F.col("part_path"), root))

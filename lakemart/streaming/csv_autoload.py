@@ -1,8 +1,8 @@
 """Landed order CSV files loaded continuously as they arrive.
 
-New files under the watched folder are read whole (one task per file, which
-keeps line numbers exact), split into lines and validated by the bulk load's
-rules. Each micro-batch's valid rows and rejected lines go to a partition of
+New files under the watched folder are read as lines in parallel splits and
+numbered exactly per source file (a file arrives whole within one
+micro-batch), then validated by the bulk load's rules. Each micro-batch's valid rows and rejected lines go to a partition of
 their table named by the batch id, written aside and switched in; the stream
 checkpoint records which files each batch covered. A restart therefore neither
 skips a file nor loads one twice: a replayed batch rewrites its own partition.
@@ -18,7 +18,14 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from lakemart.plans.warehouse_load import ORDERS, REJECT_SCHEMA, loaded_rows, rejected_rows, validate
 from lakemart.sources import catalog
-from lakemart.sources.landing import landed_path, lines_of_files
+from lakemart.sources.landing import landed_path, number_lines
+
+
+def raw_lines_of_batch(batch: DataFrame) -> DataFrame:
+    """A micro-batch of streamed lines in the shape ``number_lines`` expects."""
+    return batch.select(
+        "part_path", "block", F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")
+    )
 
 
 class CsvAutoloader:
@@ -46,10 +53,8 @@ class CsvAutoloader:
             ["batch_id"],
         )
 
-    def apply_batch(self, files: DataFrame, batch_id: int, lake_root: str) -> None:
-        lines = lines_of_files(
-            files.select(landed_path(F.col("path"), lake_root).alias("file_path"), "value")
-        )
+    def apply_batch(self, raw: DataFrame, batch_id: int, lake_root: str) -> None:
+        lines = number_lines(raw, landed_path(F.col("part_path"), lake_root))
         checked = validate(lines, ORDERS)
         for table, rows in (
             (self.orders_table, loaded_rows(checked, ORDERS)),
@@ -63,18 +68,20 @@ class CsvAutoloader:
             files_per_batch: int | None = None):
         """Watch ``<lake_root>/<folder>`` (files written by ``land_lines``)."""
         self.create()
-        reader = self.spark.readStream.format("text").option("wholetext", "true")
+        reader = self.spark.readStream.format("text").option("lineSep", "\n")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        files = reader.load(f"{lake_root.rstrip('/')}/{folder}").select(
-            F.col("_metadata.file_path").alias("path"), "value"
+        lines = reader.load(f"{lake_root.rstrip('/')}/{folder}").select(
+            F.col("_metadata.file_path").alias("part_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value"),
         )
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            self.apply_batch(batch, batch_id, lake_root)
+            self.apply_batch(raw_lines_of_batch(batch), batch_id, lake_root)
 
         return (
-            files.writeStream.foreachBatch(merge)
+            lines.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start()

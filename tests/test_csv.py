@@ -239,12 +239,38 @@ def test_lines_round_trip_through_files(spark):
     ws = Workspace.create(spark, "test-lines")
     root = ws.path("lake")
     landing.land_lines(df, root)
-    back = landing.read_lines(spark, root).select(
-        landing.landed_path(F.col("file_path"), root).alias("file_path"), "line_no", "line"
-    )
+    back = landing.read_landed_lines(spark, root)
     assert rows_of(back) == sorted(rows, key=repr)
 
 
+def test_large_file_is_written_and_read_in_parallel_with_exact_line_numbers(spark):
+    from lakemart.session import Workspace
+
+    # Made-up file of many lines, some ending in a carriage return, some blank.
+    n = 60000
+    big = spark.range(n).select(
+        F.lit("warehouse/fct_order/big.csv").alias("file_path"),
+        (F.col("id") + 1).cast("int").alias("line_no"),
+        F.when(F.col("id") % 11 == 0, F.lit(""))
+        .otherwise(F.concat(F.lit("x,"), F.col("id").cast("string"), F.when(F.col("id") % 7 == 0, F.lit("\r")).otherwise(F.lit(""))))
+        .alias("line"),
+    )
+    ws = Workspace.create(spark, "test-bigfile")
+    root = ws.path("lake")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        landing.land_lines(big.repartition(5), root)
+        back = landing.read_landed_lines(spark, root)
+        assert back.rdd.getNumPartitions() > 4
+        assert back.exceptAll(big).isEmpty() and big.exceptAll(back).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = [f for f in spark.read.text(f"{root}/warehouse/fct_order").inputFiles() if "big.csv" in f]
+    assert len(parts) > 1
+
+
 @pytest.mark.parametrize("text", ["2025-02-29 00:00:00", "2024-13-01 00:00:00", "20250230", "13/1/2025"])
 def test_impossible_instants_are_rejected(spark, text):
     from lakemart.functions.dates import parse_timestamp
