@@ -135,8 +135,12 @@ def validate(lines: DataFrame, table: CsvTable) -> DataFrame:
     count (which must be the table's column count) and every field must
     convert, an empty field meaning null.
     """
-    mine = lines.where(under(F.col("file_path"), table.folder))
-    rows = data_lines(mine)
+    return validate_rows(data_lines(lines.where(under(F.col("file_path"), table.folder))), table)
+
+
+def validate_rows(rows: DataFrame, table: CsvTable) -> DataFrame:
+    """``validate`` for lines already split by ``data_lines``."""
+    rows = rows.where(under(F.col("file_path"), table.folder))
     expected = len(table.columns)
     reason = F.when(F.col("n_fields") < 0, F.lit("malformed quoting")).when(
         (F.col("n_fields") != F.size("header_fields")) | (F.col("n_fields") != expected),
@@ -254,13 +258,18 @@ class WarehouseLoader:
         if fresh_files.isEmpty():
             return None
         batch = uuid.uuid4().hex[:16]
+        # Split every fresh line and join it to its file's header once; each
+        # table's validation then reads its own folder from that copy.
+        split_path = f"{self.root}/_lines/load_batch={batch}"
+        data_lines(fresh).drop("header").write.mode("errorifexists").parquet(split_path)
+        split = self.spark.read.parquet(split_path)
         staged = {}
         rejects = None
         for t in WAREHOUSE_TABLES:
             # Validate each line once: the checked lines are written aside and
             # both the loaded rows and the rejects are read from that copy.
             checked_path = f"{self.root}/_checked/load_batch={batch}/{t.name}"
-            validate(fresh, t).write.mode("errorifexists").parquet(checked_path)
+            validate_rows(split, t).write.mode("errorifexists").parquet(checked_path)
             checked = self.spark.read.parquet(checked_path)
             path = f"{self.root}/{t.name}/load_batch={batch}"
             loaded_rows(checked, t).write.mode("errorifexists").parquet(path)
