@@ -97,13 +97,20 @@ def partition_values(spark: SparkSession, table: str) -> list[dict[str, str]]:
     return result
 
 
+def partition_exists(spark: SparkSession, table: str, values: Mapping[str, object]) -> bool:
+    """Whether ``table`` has the partition ``values`` (asks for that partition only)."""
+    spec, args = _partition_spec(values)
+    shown = spark.sql(
+        f"SHOW PARTITIONS IDENTIFIER(:t) PARTITION ({spec})", args={**args, "t": table}
+    ).collect()
+    return len(shown) > 0
+
+
 def switch_partition(spark: SparkSession, table: str, values: Mapping[str, object], path: str) -> None:
     """Point one partition of ``table`` at ``path``, adding it the first time."""
     spec, args = _partition_spec(values)
     args = {**args, "t": table, "p": path}
-    present = {tuple(sorted(p.items())) for p in partition_values(spark, table)}
-    key = tuple(sorted((k, str(v)) for k, v in values.items()))
-    if key in present:
+    if partition_exists(spark, table, values):
         spark.sql(f"ALTER TABLE IDENTIFIER(:t) PARTITION ({spec}) SET LOCATION :p", args=args)
     else:
         spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD PARTITION ({spec}) LOCATION :p", args=args)
