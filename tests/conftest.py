@@ -39,6 +39,12 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """Each test-data folder a model-based test runs on: a scale and the odd rows."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="session")
 def duck(sf001):
     con = duckdb.connect()

@@ -80,9 +80,9 @@ def test_transitions_with_gaps(spark):
     assert [r[2] for r in got if r[0] == "h"] == [None, "OK", "INSUFFICIENT_DATA"]
 
 
-def test_transitions_match_model_on_samples(spark, sf001, duck):
-    rows = duck.execute("SELECT host_id, metric_name, ts AT TIME ZONE 'UTC', value, received_at FROM cpu_samples").fetchall()
-    assert rows_of(A.cpu_alarm_transitions(spark, sf001)) == transitions_model(rows)
+def test_transitions_match_model_on_samples(spark, tables):
+    rows = [tuple(r) for r in spark.read.parquet(f"{tables}/cpu_samples.parquet").collect()]
+    assert rows_of(A.cpu_alarm_transitions(spark, tables)) == transitions_model(rows)
 
 
 def test_percentiles_have_small_rank_error(spark, sf001, duck):

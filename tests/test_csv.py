@@ -93,14 +93,14 @@ def test_validation_on_odd_lines(spark):
     assert loaded == {2, 3, 4, 5, 6, 7, 16, 21}
 
 
-def test_validation_matches_model_on_landed_files(spark, sf001):
-    df = read_input(spark, sf001, "csv_landing")
+def test_validation_matches_model_on_landed_files(spark, tables):
+    df = read_input(spark, tables, "csv_landing")
     rows = [tuple(r) for r in df.collect()]
     _check_load(spark, rows, df)
 
 
-def test_mixed_timestamps_match_model(spark, sf001):
-    df = read_input(spark, sf001, "csv_landing")
+def test_mixed_timestamps_match_model(spark, tables):
+    df = read_input(spark, tables, "csv_landing")
     rows = [tuple(r) for r in df.collect()]
     expected = []
     for path, no, _, fields, _ in M.data_lines([r for r in rows if r[0].startswith("warehouse/fct_order/")]):
@@ -108,7 +108,7 @@ def test_mixed_timestamps_match_model(spark, sf001):
             raw = fields[3]
             parsed = M.timestamp(raw) if raw else None
             expected.append((path, no, raw, parsed, raw != "" and parsed is None))
-    assert rows_of(warehouse_load.parse_mixed_timestamps(spark, sf001)) == sorted(expected, key=repr)
+    assert rows_of(warehouse_load.parse_mixed_timestamps(spark, tables)) == sorted(expected, key=repr)
 
 
 def test_bulk_load_is_restartable_and_exactly_once(spark):
@@ -180,8 +180,8 @@ def crawl_model(rows):
     )
 
 
-def test_crawl_matches_model(spark, sf001):
-    df = read_input(spark, sf001, "csv_landing")
+def test_crawl_matches_model(spark, tables):
+    df = read_input(spark, tables, "csv_landing")
     rows = [tuple(r) for r in df.collect()]
     got = sorted(tuple(r)[:4] for r in landing.crawl(df).collect())
     assert got == crawl_model(rows)

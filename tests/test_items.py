@@ -109,11 +109,12 @@ def _as_python(item_map):
     return {k: {t: v for t, v in (("S", tag.S), ("N", tag.N)) if v is not None} for k, tag in item_map.items()}
 
 
-def test_store_matches_replay_of_request_files(spark, sf001, duck):
-    requests = duck.execute("SELECT * FROM item_requests").fetchall()
+def test_store_matches_replay_of_request_files(spark, tables):
+    frame = spark.read.parquet(f"{tables}/item_requests.parquet")
+    requests = [tuple(r) for r in frame.collect()]
     expected = replay(requests)
     stores = PR.ProfileStores(spark, Workspace.create(spark, "test-replay"))
-    stores.load(spark.read.parquet(f"{sf001}/item_requests.parquet"))
+    stores.load(frame)
     for name in PR.STORE_TABLES:
         got = {r.customer_id: _as_python(r.item) for r in stores.store(name).collect()}
         assert got == expected.get(name, {})

@@ -153,8 +153,9 @@ ODD_BODIES = [
 ]
 
 
-def test_parse_requests_matches_model(spark, sf001, duck):
-    bodies = ODD_BODIES + [r[0] for r in duck.execute("SELECT body FROM change_requests").fetchall()]
+def test_parse_requests_matches_model(spark, tables):
+    given = spark.read.parquet(f"{tables}/change_requests.parquet").select("body").collect()
+    bodies = ODD_BODIES + [r.body for r in given]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id bigint, body string")
     got = {r.request_id: (r.table_name, r.target_id, r.new_age, r.error is not None)
            for r in P.parse_requests(df).collect()}
@@ -212,10 +213,11 @@ def test_verdict_combinations(spark):
     }
 
 
-def test_age_update_by_key_changes_only_known_keys(spark, sf001, duck):
-    got = {r.person_id: r.age for r in P.age_update_by_key(spark, sf001).collect()}
-    people = dict(duck.execute("SELECT person_id, age FROM people").fetchall())
-    bodies = duck.execute("SELECT request_id, body FROM change_requests ORDER BY request_id").fetchall()
+def test_age_update_by_key_changes_only_known_keys(spark, tables):
+    got = {r.person_id: r.age for r in P.age_update_by_key(spark, tables).collect()}
+    people = {r.person_id: r.age for r in spark.read.parquet(f"{tables}/people.parquet").collect()}
+    bodies = sorted(tuple(r) for r in spark.read.parquet(f"{tables}/change_requests.parquet")
+                    .select("request_id", "body").collect())
     expected = dict(people)
     for _, body in bodies:
         table, target, age, bad = model_parse(body)
