@@ -169,6 +169,17 @@ class ProfileStores:
         return self.spark.table(table)
 
 
+    def lookup_by_city(self, city: str, name: str = "profile_store") -> DataFrame:
+        """Items whose city is exactly ``city``, found through the city index.
+
+        The index is stored clustered by city, so the city filter reads only
+        the row groups holding that city; the keys found are then joined to
+        the key-bucketed store.
+        """
+        index = self.spark.table(self.table(f"{name}_by_city")).where(F.col("city") == F.lit(city))
+        return index.select(KEY).join(self.store(name), KEY, "inner").select(KEY, "item")
+
+
 def _stores(spark: SparkSession, base: str) -> ProfileStores:
     stores = ProfileStores(spark, Workspace.create(spark, "profiles"))
     stores.load(read_input(spark, base, "item_requests"))
@@ -237,6 +248,13 @@ def profile_city_index(spark: SparkSession, base: str) -> DataFrame:
     return _stores(spark, base).city_index()
 
 
+def profile_city_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Items of the example city fetched through the stored city index."""
+    stores = _stores(spark, base)
+    stores.city_index()
+    return stores.lookup_by_city(EXAMPLE_CITY)
+
+
 def profile_signup_window(spark: SparkSession, base: str) -> DataFrame:
     """Items whose signup falls in the example window."""
     items = _stores(spark, base).store()

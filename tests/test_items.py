@@ -149,3 +149,13 @@ def test_key_lookup_reads_one_bucket(spark):
     stores.load(scenario_requests(spark))
     plan = physical_plan(stores.get("3"))
     assert "SelectedBucketsCount: 1 out of 8" in plan
+
+
+def test_city_lookup_through_index_equals_scan(spark, sf001):
+    stores = PR.ProfileStores(spark, Workspace.create(spark, "test-index"))
+    stores.load(spark.read.parquet(f"{sf001}/item_requests.parquet"))
+    stores.city_index()
+    for city in ("Varnholm", "Brakkefeld", "Nowhere"):
+        via_index = sorted(r.customer_id for r in stores.lookup_by_city(city).collect())
+        via_scan = sorted(r.customer_id for r in stores.scan(PR.city_is(F.col("item"), city)).collect())
+        assert via_index == via_scan
