@@ -33,18 +33,27 @@ def shared_dir(spark: SparkSession) -> str:
     goes below this folder and never to a machine-local temporary path.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not path and context is not None:
+        path = context.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
             "executor can reach before running lakemart jobs"
         )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has no local handle to it."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 class Workspace:
     """A fresh folder and catalog database for one job run.
 

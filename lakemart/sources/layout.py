@@ -129,6 +129,14 @@ def stored_bytes(spark: SparkSession, path: str) -> DataFrame:
     return data_files(spark, path).agg(F.sum("length").cast("bigint").alias("bytes"))
 
 
+def _arrow_uri(path: str) -> str:
+    """A Hadoop-style object-store URI (``s3a://``, ``s3n://``) in the form Arrow reads."""
+    for scheme in ("s3a://", "s3n://"):
+        if path.startswith(scheme):
+            return "s3://" + path[len(scheme):]
+    return path
+
+
 def _footer_encodings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow.parquet as pq
     from pyarrow import fs
@@ -136,7 +144,7 @@ def _footer_encodings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     for batch in batches:
         out_rows = []
         for path in batch["path"]:
-            filesystem, local = fs.FileSystem.from_uri(path)
+            filesystem, local = fs.FileSystem.from_uri(_arrow_uri(path))
             with filesystem.open_input_file(local) as handle:
                 meta = pq.ParquetFile(handle).metadata
             for g in range(meta.num_row_groups):
