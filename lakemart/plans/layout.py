@@ -19,6 +19,7 @@ from lakemart.sources.layout import (
     SORT_PROPERTY,
     analyze,
     column_encodings,
+    replicated,
     stored_bytes,
     table_properties,
     table_statistics,
@@ -63,18 +64,9 @@ class Warehouse:
             )
 
     def dimension(self, table: str) -> DataFrame:
-        """A stored dimension, hinted for broadcast when it is marked for replication
-        and its recorded size is within ``REPLICATE_MAX_BYTES``."""
-        name = self.name(table)
-        df = self.spark.table(name)
-        size, _ = table_statistics(self.spark, name)
-        if (
-            table_properties(self.spark, name).get(DIST_PROPERTY) == "ALL"
-            and size is not None
-            and size <= REPLICATE_MAX_BYTES
-        ):
-            return F.broadcast(df)
-        return df
+        """A stored dimension, broadcast when marked for replication and within
+        ``REPLICATE_MAX_BYTES``."""
+        return replicated(self.spark, self.name(table), REPLICATE_MAX_BYTES)
 
     def report(self, year: int) -> DataFrame:
         return monthly_sales(

@@ -101,16 +101,15 @@ def table_statistics(spark: SparkSession, table: str) -> tuple[int | None, int |
     return None, None
 
 
-def join_replicated(fact: DataFrame, dim: DataFrame, key: str, dim_table: str, max_bytes: int) -> DataFrame:
-    """Join ``fact`` to a stored dimension, broadcasting it only when it is marked
-    for replication and its recorded size is at most ``max_bytes``; otherwise the
-    planner chooses (a bucketed or shuffled join)."""
-    spark = fact.sparkSession
-    props = table_properties(spark, dim_table)
-    size, _ = table_statistics(spark, dim_table)
-    if props.get(DIST_PROPERTY) == "ALL" and size is not None and size <= max_bytes:
-        dim = F.broadcast(dim)
-    return fact.join(dim, key, "inner")
+def replicated(spark: SparkSession, table: str, max_bytes: int) -> DataFrame:
+    """A stored table, hinted for broadcast only when it is marked for replication
+    and its analyzed size is at most ``max_bytes``; otherwise the planner chooses
+    the join (bucketed or shuffled)."""
+    df = spark.table(table)
+    size, _ = table_statistics(spark, table)
+    if table_properties(spark, table).get(DIST_PROPERTY) == "ALL" and size is not None and size <= max_bytes:
+        return F.broadcast(df)
+    return df
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
@@ -142,7 +141,7 @@ def _footer_encodings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     from pyarrow import fs
 
     for batch in batches:
-        out_rows = []
+        found = set()
         for path in batch["path"]:
             filesystem, local = fs.FileSystem.from_uri(_arrow_uri(path))
             with filesystem.open_input_file(local) as handle:
@@ -152,8 +151,8 @@ def _footer_encodings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 for c in range(group.num_columns):
                     chunk = group.column(c)
                     for encoding in chunk.encodings:
-                        out_rows.append((chunk.path_in_schema, str(encoding)))
-        yield pd.DataFrame(out_rows, columns=["column_name", "encoding"])
+                        found.add((chunk.path_in_schema, str(encoding)))
+        yield pd.DataFrame(sorted(found), columns=["column_name", "encoding"])
 
 
 def column_encodings(spark: SparkSession, path: str) -> DataFrame:
