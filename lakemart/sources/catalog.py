@@ -117,6 +117,35 @@ def switch_partition(spark: SparkSession, table: str, values: Mapping[str, objec
     spark.catalog.refreshTable(table)
 
 
+def switch_partitions(spark: SparkSession, table: str, column: str, locations: Mapping[object, str]) -> None:
+    """Point several partitions of a table partitioned by ``column`` at new folders.
+
+    One listing of the present partitions, one statement adding all new ones,
+    one ``SET LOCATION`` per existing one and a single refresh, so a batch
+    touching many partitions costs few catalog calls.
+    """
+    if not locations:
+        return
+    present = {p[column] for p in partition_values(spark, table)}
+    new = [(v, path) for v, path in locations.items() if str(v) not in present]
+    if new:
+        clauses = " ".join(
+            f"PARTITION (`{column}` = :v{i}) LOCATION :p{i}" for i in range(len(new))
+        )
+        args = {"t": table}
+        for i, (v, path) in enumerate(new):
+            args[f"v{i}"] = v
+            args[f"p{i}"] = path
+        spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD {clauses}", args=args)
+    for v, path in locations.items():
+        if str(v) in present:
+            spark.sql(
+                f"ALTER TABLE IDENTIFIER(:t) PARTITION (`{column}` = :v) SET LOCATION :p",
+                args={"t": table, "v": v, "p": path},
+            )
+    spark.catalog.refreshTable(table)
+
+
 def drop_partition(spark: SparkSession, table: str, values: Mapping[str, object]) -> None:
     """Remove one partition from the catalog; its files are left in place."""
     spec, args = _partition_spec(values)

@@ -22,8 +22,9 @@ from lakemart.sources import catalog
 from lakemart.streaming.merge import merge_batch
 
 # Hash buckets of person_id; a micro-batch rewrites only the buckets it touches,
-# so more buckets mean smaller rewrites per batch on a large table.
-BUCKETS = 64
+# so a large table wants more buckets (smaller rewrites per batch) at the cost
+# of more catalog partitions.
+BUCKETS = 32
 
 
 def bucket_of(key: F.Column, buckets: int = BUCKETS) -> F.Column:

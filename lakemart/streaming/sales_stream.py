@@ -1,12 +1,14 @@
 """The monthly sales report kept current while order lines stream in.
 
-A distinct order count cannot be updated from per-group totals alone, so each
-micro-batch stores its contribution per ``(month, city, category, order_id)``:
-the sum and count of net amounts of its joined lines. Contributions are kept
-in a table partitioned by report month and batch id; a replayed batch
-overwrites its own contribution. The report rows of the months a batch
-touches are then recomputed from all contributions of those months and
-switched in, so stored report rows are updated in place per batch.
+A distinct order count cannot be updated from per-group totals alone, so the
+job keeps a state table with one row per ``(month, city, category,
+order_id)``: the sum and count of net amounts of the joined lines seen so far.
+It is partitioned by month, and every month records the last batch merged
+into it (``applied_through``). A micro-batch merges its lines into the months
+it touches, skipping months that already hold it (a replay after a failure),
+and then recomputes those months' report rows from the state and switches
+them in. The cost of a batch depends on the months it touches, not on how
+many batches came before.
 """
 
 from __future__ import annotations
@@ -31,15 +33,15 @@ from lakemart.plans.reports import REPORT_COLUMNS
 from lakemart.sources import catalog
 from lakemart.streaming.merge import rewrite_partitions, touched_values
 
-CONTRIBUTION_SCHEMA = StructType(
+STATE_SCHEMA = StructType(
     [
         StructField("client_city", StringType()),
         StructField("item_category", StringType()),
         StructField("order_id", LongType()),
         StructField("net_sum", DecimalType(24, 2)),
         StructField("net_count", LongType()),
+        StructField("applied_through", LongType()),
         StructField("month", StringType()),
-        StructField("batch_id", LongType()),
     ]
 )
 
@@ -56,7 +58,7 @@ REPORT_TABLE_SCHEMA = StructType(
 )
 
 
-def contributions(lines: DataFrame, client: DataFrame, item: DataFrame, batch_id: int) -> DataFrame:
+def contributions(lines: DataFrame, client: DataFrame, item: DataFrame) -> DataFrame:
     """One batch's joined lines reduced to ``(month, city, category, order_id)`` sums."""
     facts = lines.select("order_id", "client_id", "item_id", "order_ts", "net_amount")
     joined = star_join(
@@ -74,11 +76,22 @@ def contributions(lines: DataFrame, client: DataFrame, item: DataFrame, batch_id
     ).agg(
         F.sum("net_amount").cast("decimal(24,2)").alias("net_sum"),
         F.count("net_amount").alias("net_count"),
-    ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    )
+
+
+def merge_state(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Per-order sums of the stored state plus one batch's contributions."""
+    columns = ["month", "client_city", "item_category", "order_id", "net_sum", "net_count"]
+    both = current.select(*columns).unionByName(batch.select(*columns))
+    return both.groupBy("month", "client_city", "item_category", "order_id").agg(
+        F.sum("net_sum").cast("decimal(24,2)").alias("net_sum"),
+        F.sum("net_count").cast("bigint").alias("net_count"),
+        F.lit(batch_id).cast("bigint").alias("applied_through"),
+    )
 
 
-def report_from_contributions(parts: DataFrame) -> DataFrame:
-    """Report rows from stored contributions (mean truncated to cents)."""
+def report_from_state(parts: DataFrame) -> DataFrame:
+    """Report rows from per-order state rows (mean truncated to cents)."""
     per_order = parts.groupBy("month", "client_city", "item_category", "order_id").agg(
         F.sum("net_sum").alias("net_sum"), F.sum("net_count").alias("net_count")
     )
@@ -101,42 +114,46 @@ def report_from_contributions(parts: DataFrame) -> DataFrame:
 
 
 class SalesReportStream:
-    """Report and contribution tables of one database, stored below ``root``."""
+    """Report and state tables of one database, stored below ``root``."""
 
     def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark = spark
         self.report_table = f"{database}.rpt_monthly_sales"
-        self.parts_table = f"{database}.rpt_monthly_sales_parts"
+        self.state_table = f"{database}.rpt_monthly_sales_state"
         self.root = root.rstrip("/")
 
     def create(self) -> None:
-        catalog.create_table(
-            self.spark, self.parts_table, CONTRIBUTION_SCHEMA, f"{self.root}/parts", ["month", "batch_id"]
-        )
+        catalog.create_table(self.spark, self.state_table, STATE_SCHEMA, f"{self.root}/state", ["month"])
         catalog.create_table(
             self.spark, self.report_table, REPORT_TABLE_SCHEMA, f"{self.root}/report", ["month"]
         )
 
     def apply_batch(self, lines: DataFrame, client: DataFrame, item: DataFrame, batch_id: int) -> None:
-        staged = f"{self.root}/parts_staged/batch_id={batch_id}/v-{uuid.uuid4().hex[:12]}"
-        contributions(lines, client, item, batch_id).drop("batch_id").write.partitionBy(
-            "month"
-        ).parquet(staged)
-        written = self.spark.read.parquet(staged)
-        months = touched_values(written, "month")
-        for month in months:
-            catalog.switch_partition(
-                self.spark,
-                self.parts_table,
-                {"month": month, "batch_id": batch_id},
-                f"{staged}/month={month}",
-            )
+        staged = f"{self.root}/batches/batch_id={batch_id}/v-{uuid.uuid4().hex[:12]}"
+        contributions(lines, client, item).write.parquet(staged)
+        batch = self.spark.read.parquet(staged)
+        months = touched_values(batch, "month")
         if not months:
             return
-        parts = self.spark.table(self.parts_table).where(F.col("month").isin(months))
+        state = self.spark.table(self.state_table).where(F.col("month").isin(months))
+        # Months already holding this batch (a replay) keep their state.
+        # One row per touched month: a small list.
+        applied = {
+            r[0]
+            for r in state.groupBy("month").agg(F.max("applied_through").alias("t"))
+            .where(F.col("t") >= batch_id)
+            .collect()
+        }
+        todo = [m for m in months if m not in applied]
+        if todo:
+            merged = merge_state(
+                state.where(F.col("month").isin(todo)), batch.where(F.col("month").isin(todo)), batch_id
+            )
+            rewrite_partitions(self.spark, self.state_table, f"{self.root}/state", "month", todo, merged)
+        current = self.spark.table(self.state_table).where(F.col("month").isin(months))
         rewrite_partitions(
             self.spark, self.report_table, f"{self.root}/report", "month", months,
-            report_from_contributions(parts),
+            report_from_state(current),
         )
 
     def run(self, lines: DataFrame, client: DataFrame, item: DataFrame, checkpoint: str, trigger: dict | None = None):
