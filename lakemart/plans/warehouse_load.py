@@ -32,18 +32,26 @@ from lakemart.sources.tables import read_input
 
 
 @dataclass(frozen=True)
-class Column_:
+class CsvColumn:
+    """One column of a landed CSV table: how its text converts and its type.
+
+    ``kind`` is ``integer``, ``money``, ``timestamp``, ``date`` or ``string``;
+    ``max_length`` limits text in characters.
+    """
+
     name: str
-    kind: str  # bigint, int, money, timestamp, date, string
+    kind: str
     type_name: str
     max_length: int | None = None
 
 
 @dataclass(frozen=True)
 class CsvTable:
+    """A warehouse table loaded from the CSV files of one lake folder."""
+
     name: str
     folder: str
-    columns: tuple[Column_, ...]
+    columns: tuple[CsvColumn, ...]
 
     @property
     def schema(self) -> StructType:
@@ -60,14 +68,14 @@ ORDERS = CsvTable(
     "fct_order",
     "warehouse/fct_order",
     (
-        Column_("order_id", "integer", "bigint"),
-        Column_("client_id", "integer", "bigint"),
-        Column_("item_id", "integer", "bigint"),
-        Column_("order_ts", "timestamp", "timestamp"),
-        Column_("quantity", "integer", "int"),
-        Column_("gross_amount", "money", "decimal(14,2)"),
-        Column_("discount_amount", "money", "decimal(14,2)"),
-        Column_("net_amount", "money", "decimal(14,2)"),
+        CsvColumn("order_id", "integer", "bigint"),
+        CsvColumn("client_id", "integer", "bigint"),
+        CsvColumn("item_id", "integer", "bigint"),
+        CsvColumn("order_ts", "timestamp", "timestamp"),
+        CsvColumn("quantity", "integer", "int"),
+        CsvColumn("gross_amount", "money", "decimal(14,2)"),
+        CsvColumn("discount_amount", "money", "decimal(14,2)"),
+        CsvColumn("net_amount", "money", "decimal(14,2)"),
     ),
 )
 
@@ -75,11 +83,11 @@ CLIENTS = CsvTable(
     "dim_client",
     "warehouse/dim_client",
     (
-        Column_("client_id", "integer", "bigint"),
-        Column_("client_name", "string", "string", 120),
-        Column_("client_city", "string", "string", 80),
-        Column_("client_segment", "string", "string", 40),
-        Column_("signup_date", "date", "date"),
+        CsvColumn("client_id", "integer", "bigint"),
+        CsvColumn("client_name", "string", "string", 120),
+        CsvColumn("client_city", "string", "string", 80),
+        CsvColumn("client_segment", "string", "string", 40),
+        CsvColumn("signup_date", "date", "date"),
     ),
 )
 
@@ -87,10 +95,10 @@ ITEMS = CsvTable(
     "dim_item",
     "warehouse/dim_item",
     (
-        Column_("item_id", "integer", "bigint"),
-        Column_("item_name", "string", "string", 140),
-        Column_("item_category", "string", "string", 60),
-        Column_("unit_price", "money", "decimal(12,2)"),
+        CsvColumn("item_id", "integer", "bigint"),
+        CsvColumn("item_name", "string", "string", 140),
+        CsvColumn("item_category", "string", "string", 60),
+        CsvColumn("unit_price", "money", "decimal(12,2)"),
     ),
 )
 
@@ -107,7 +115,7 @@ REJECT_SCHEMA = StructType(
 )
 
 
-def _convert(col: Column_, text: Column) -> tuple[Column, Column]:
+def _convert(col: CsvColumn, text: Column) -> tuple[Column, Column]:
     """The typed value of ``text`` and whether a non-empty ``text`` failed to convert."""
     if col.kind == "integer":
         value = strict_integer(text, col.type_name)
