@@ -8,7 +8,8 @@ Persons inserted by calls also keep the id of their earliest accepted call, so
 their ``created_at`` ends up from the lowest call id whatever the batching.
 
 The table is partitioned into hash buckets of ``person_id``; a batch rewrites
-only the buckets it touches.
+only the buckets it touches and publishes the new state in one catalog step
+(see ``lakemart.streaming.snapshots``).
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.mutations import accepted
 from lakemart.plans.people import PEOPLE_COLUMNS, call_rules
-from lakemart.sources import catalog
-from lakemart.streaming.merge import merge_batch
+from lakemart.streaming.merge import touched_values
+from lakemart.streaming.snapshots import SnapshotTable
 
 # Hash buckets of person_id; a micro-batch rewrites only the buckets it touches,
 # so a large table wants more buckets (smaller rewrites per batch) at the cost
@@ -31,6 +32,10 @@ def bucket_of(key: F.Column, buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.hash(key), F.lit(buckets)).cast("int")
 
 
+def _snapshots(spark: SparkSession, table: str, root: str) -> SnapshotTable:
+    return SnapshotTable(spark, table, f"{root.rstrip('/')}/people", "bucket")
+
+
 def create_people_state(spark: SparkSession, table: str, root: str, people: DataFrame) -> None:
     """Store the starting people table with call bookkeeping, bucketed by key."""
     state = people.select(
@@ -39,12 +44,10 @@ def create_people_state(spark: SparkSession, table: str, root: str, people: Data
         F.lit(None).cast("bigint").alias("first_call_id"),
         bucket_of(F.col("person_id")).alias("bucket"),
     )
-    path = f"{root.rstrip('/')}/people"
     salt = F.pmod(F.hash("person_id"), F.lit(8))
-    state.repartition(F.col("bucket"), salt).write.mode("errorifexists").partitionBy("bucket").parquet(path)
-    catalog.create_table(spark, table, state.schema, path, ["bucket"])
-    spark.sql("ALTER TABLE IDENTIFIER(:t) RECOVER PARTITIONS", args={"t": table})
-    spark.catalog.refreshTable(table)
+    _snapshots(spark, table, root).commit(
+        state.schema, state.repartition(F.col("bucket"), salt), list(range(BUCKETS))
+    )
 
 
 def batch_changes(calls: DataFrame) -> DataFrame:
@@ -92,8 +95,17 @@ def run_people_stream(
 ):
     """Start applying the streaming DataFrame ``calls`` to the stored ``table``."""
 
+    snapshots = _snapshots(spark, table, root)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, table, root, "bucket", batch_changes(batch), _combine)
+        changes = batch_changes(batch)
+        touched = touched_values(changes, "bucket")
+        if not touched:
+            return
+        current = snapshots.touched_rows(touched)
+        salt = F.pmod(F.hash("person_id"), F.lit(8))
+        next_rows = _combine(current, changes).repartition(F.col("bucket"), salt)
+        snapshots.commit(current.schema, next_rows, touched)
 
     return (
         calls.writeStream.foreachBatch(merge)

@@ -1,0 +1,97 @@
+"""Partitioned tables whose whole state changes in one catalog step.
+
+Readers use a view. Each commit creates a new version table whose partitions
+point at folders: new folders for the partitions a batch rewrote, the previous
+version's folders for all others (nothing is copied). Replacing the view to
+select from the new version is the single step that publishes the batch, so a
+reader sees the state before or after a batch, never a mix. Each version's
+partition folders are recorded in a small manifest (one row per partition),
+which is how the next commit finds the folders it keeps.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
+
+from lakemart.sources import catalog
+
+
+def _quoted(name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+class SnapshotTable:
+    """A view ``name`` over versioned tables partitioned by ``partition_col``, stored below ``root``."""
+
+    def __init__(self, spark: SparkSession, name: str, root: str, partition_col: str):
+        self.spark = spark
+        self.name = name
+        self.root = root.rstrip("/")
+        self.partition_col = partition_col
+
+    def _manifest_path(self, version: str) -> str:
+        return f"{self.root}/manifests/{version}"
+
+    def _current_version(self) -> str | None:
+        if not catalog.table_exists(self.spark, self.name):
+            return None
+        props = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:t)", args={"t": self.name}).collect()
+        return {r.key: r.value for r in props}.get("lakemart.version")
+
+    def _locations(self, version: str) -> dict[str, str]:
+        # One row per partition: bounded by the partition count.
+        rows = self.spark.read.parquet(self._manifest_path(version)).collect()
+        return {r.value: r.location for r in rows}
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def commit(self, schema: StructType, rewritten: DataFrame, touched: list) -> None:
+        """Publish a new state: partitions in ``touched`` take the rows of
+        ``rewritten`` (all their rows); every other partition is kept."""
+        version = "v" + uuid.uuid4().hex[:12]
+        staged = f"{self.root}/data/{version}"
+        rewritten.write.partitionBy(self.partition_col).parquet(staged)
+        written = set()
+        for f in self.spark.read.parquet(staged).inputFiles():
+            for part in f.split("/"):
+                if part.startswith(f"{self.partition_col}="):
+                    written.add(part.split("=", 1)[1])
+        current = self._current_version()
+        locations = self._locations(current) if current else {}
+        for value in touched:
+            locations.pop(str(value), None)
+        for value in written:
+            locations[value] = f"{staged}/{self.partition_col}={value}"
+        self.spark.createDataFrame(
+            sorted(locations.items()), "value string, location string"
+        ).coalesce(1).write.parquet(self._manifest_path(version))
+
+        table = f"{self.name}_{version}"
+        catalog.create_table(self.spark, table, schema, staged, [self.partition_col])
+        if locations:
+            field = next(f for f in schema.fields if f.name == self.partition_col)
+            typed = int if isinstance(field.dataType, IntegralType) else str
+            clauses = " ".join(
+                f"PARTITION (`{self.partition_col}` = :v{i}) LOCATION :p{i}" for i in range(len(locations))
+            )
+            args = {"t": table}
+            for i, (value, location) in enumerate(sorted(locations.items())):
+                args[f"v{i}"] = typed(value)
+                args[f"p{i}"] = location
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD {clauses}", args=args)
+        columns = ", ".join(f"`{f.name}`" for f in schema.fields)
+        # The one step that publishes the new state.
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {_quoted(self.name)} "
+            f"TBLPROPERTIES ('lakemart.version' = '{version}') "
+            f"AS SELECT {columns} FROM {_quoted(table)}"
+        )
+
+    def touched_rows(self, values: list) -> DataFrame:
+        """Current rows of the partitions ``values``."""
+        return self.read().where(F.col(self.partition_col).isin(values))
