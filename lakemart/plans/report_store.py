@@ -109,7 +109,7 @@ class ReportStore:
         # The aggregate's output is already spread over tasks by group key; each
         # task writes a file per year it holds, so no year funnels into one task.
         rows.write.partitionBy("report_year").parquet(staged)
-        written = _partition_years(self.spark.read.parquet(staged).inputFiles())
+        written = _partition_years(self.spark.read.schema(REPORT_SCHEMA).parquet(staged).inputFiles())
         for year in todo:
             path = f"{staged}/report_year={year}"
             if year not in written:

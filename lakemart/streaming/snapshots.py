@@ -57,7 +57,7 @@ class SnapshotTable:
         staged = f"{self.root}/data/{version}"
         rewritten.write.partitionBy(self.partition_col).parquet(staged)
         written = set()
-        for f in self.spark.read.parquet(staged).inputFiles():
+        for f in self.spark.read.schema(schema).parquet(staged).inputFiles():
             for part in f.split("/"):
                 if part.startswith(f"{self.partition_col}="):
                     written.add(part.split("=", 1)[1])
