@@ -159,3 +159,63 @@ def test_city_lookup_through_index_equals_scan(spark, sf001):
         via_index = sorted(r.customer_id for r in stores.lookup_by_city(city).collect())
         via_scan = sorted(r.customer_id for r in stores.scan(PR.city_is(F.col("item"), city)).collect())
         assert via_index == via_scan
+
+
+def test_reads_match_replay_model(spark, tables):
+    import datetime as dt
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    frame = spark.read.parquet(f"{tables}/item_requests.parquet")
+    requests = [tuple(r) for r in frame.collect()]
+    store = replay(requests).get("profile_store", {})
+    stores = PR.ProfileStores(spark, Workspace.create(spark, "test-reads"))
+    stores.load(frame)
+
+    wanted = set()
+    for rid, _, _, op, body in requests:
+        if op != "batch_get":
+            continue
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        for key in doc.get("profile_store", {}).get("Keys", []):
+            if "S" in key.get("customer_id", {}):
+                wanted.add((rid, key["customer_id"]["S"]))
+    keys = requested_keys(frame, "profile_store")
+    assert {(r.request_id, r.customer_id, r.found) for r in stores.hit_miss(keys).collect()} == {
+        (rid, k, k in store) for rid, k in wanted
+    }
+    assert {(r.request_id, r.customer_id) for r in stores.batch_get(keys).collect()} == {
+        (rid, k) for rid, k in wanted if k in store
+    }
+
+    def number(text):
+        try:
+            return Decimal(text)
+        except (InvalidOperation, TypeError):
+            return None
+
+    def old_enough(item):
+        n = number(item.get("age", {}).get("N"))
+        return n is not None and n >= 25
+
+    assert stores.count(PR.age_at_least(F.col("item"), 25)).first() == (
+        len(store), sum(1 for it in store.values() if old_enough(it)))
+    assert {r.customer_id for r in stores.scan(PR.city_is(F.col("item"), "Varnholm")).collect()} == {
+        k for k, it in store.items() if it.get("city", {}).get("S") == "Varnholm"}
+
+    def signup(item):
+        text = item.get("signup_ts", {}).get("S")
+        if text and re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z", text):
+            try:
+                return dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ")
+            except ValueError:
+                return None
+        return None
+
+    in_window = {k: signup(it) for k, it in store.items()
+                 if signup(it) and dt.datetime(2024, 1, 1) <= signup(it) < dt.datetime(2025, 1, 1)}
+    got = {r.customer_id: r.signup_ts for r in PR.profile_signup_window(spark, tables).collect()}
+    assert got == in_window

@@ -224,3 +224,17 @@ def test_age_update_by_key_changes_only_known_keys(spark, tables):
         if not bad and table == P.DEFAULT_TABLE and target in people:
             expected[target] = age
     assert got == expected
+
+
+def test_verified_update_matches_model(spark, tables):
+    people = {r.person_id for r in spark.read.parquet(f"{tables}/people.parquet").collect()}
+    requests = spark.read.parquet(f"{tables}/change_requests.parquet").collect()
+    got = {r.request_id: tuple(r)[1:] for r in P.verified_age_update(spark, tables).collect()}
+    assert len(got) == len(requests)
+    for r in requests:
+        table, target, age, bad = model_parse(r.body)
+        first = "OK" if table == P.DEFAULT_TABLE else "ERROR"
+        applies = first == "OK" and not bad
+        actual = age if applies and target in people else None
+        final = "SUCCESS" if applies and actual is not None and actual == age else "FAIL"
+        assert got[r.request_id] == (target, age, actual, first, final), r.body
