@@ -38,15 +38,18 @@ def write_distributed(
     key: str,
     buckets: int,
     sort_by: list[str] | None = None,
-    spread: int = 4,
+    spread: int | None = None,
 ) -> None:
     """Store ``df`` hash-distributed on ``key`` into ``buckets`` buckets.
 
     Rows are first shuffled on ``(bucket of key, salt)``: each task then holds
-    rows of few buckets and writes few files, while a hot key's bucket is
-    still spread over ``spread`` tasks instead of one.
+    rows of few buckets and writes few files, while a bucket (and a hot key in
+    it) is spread over ``spread`` tasks instead of one. By default ``spread``
+    follows the input size: about one input split's worth of rows per task.
     """
     spark = df.sparkSession
+    if spread is None:
+        spread = max(1, -(-df.rdd.getNumPartitions() // buckets))
     bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
     salt = F.pmod(F.hash(*[F.col(c) for c in df.columns]), F.lit(spread))
     writer = (
