@@ -10,6 +10,7 @@ drops any partition a failed run left uncommitted.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 from lakemart.functions.csv import field
@@ -200,8 +202,15 @@ class WarehouseLoader:
     """Restartable loader of landed warehouse files into ``<database>.fct_order``,
     ``dim_client``, ``dim_item`` and the ``load_rejects`` quarantine."""
 
+    # One row per loaded file; ``run_no`` numbers committed runs from 1 and
+    # ``loaded_at`` is the time the run started.
     LOG_SCHEMA = StructType(
-        [StructField("file_path", StringType()), StructField("table_name", StringType())]
+        [
+            StructField("file_path", StringType()),
+            StructField("table_name", StringType()),
+            StructField("run_no", IntegerType()),
+            StructField("loaded_at", TimestampType()),
+        ]
     )
 
     def __init__(self, spark: SparkSession, database: str, root: str):
@@ -253,8 +262,10 @@ class WarehouseLoader:
 
     def load(self, lines: DataFrame) -> str | None:
         """Load every warehouse file of ``lines`` not loaded before; returns the batch id."""
+        started = datetime.datetime.now(datetime.timezone.utc)
         self.create_tables()
         self.recover()
+        run_no = len(self._committed_batches()) + 1
         done = self.spark.table(self.name("load_log")).select("file_path")
         warehouse = lines.where(
             under(F.col("file_path"), ORDERS.folder)
@@ -288,9 +299,12 @@ class WarehouseLoader:
         rejects.write.mode("errorifexists").parquet(reject_path)
         staged["load_rejects"] = reject_path
         log_path = f"{self.root}/load_log/load_batch={batch}"
-        fresh_files.select("file_path", table_of(F.col("file_path")).alias("table_name")).write.mode(
-            "errorifexists"
-        ).parquet(log_path)
+        fresh_files.select(
+            "file_path",
+            table_of(F.col("file_path")).alias("table_name"),
+            F.lit(run_no).alias("run_no"),
+            F.lit(started).cast("timestamp").alias("loaded_at"),
+        ).write.mode("errorifexists").parquet(log_path)
         for table, path in staged.items():
             catalog.switch_partition(self.spark, self.name(table), {"load_batch": batch}, path)
         # Adding the log partition is the commit point of the run.
@@ -322,6 +336,39 @@ class WarehouseLoader:
         )
 
 
+    def run_report(self) -> DataFrame:
+        """Per committed run: its number, start time, files loaded, rows loaded
+        and lines rejected.
+
+        Every table is partitioned by run, so the counts are one aggregation
+        over tagged rows of the log, the loaded tables and the quarantine.
+        Runs that found no new file commit nothing and have no row.
+        """
+        def tagged(table: str, kind: str) -> DataFrame:
+            df = self.spark.table(self.name(table))
+            run = [F.col("run_no"), F.col("loaded_at")] if kind == "file" else [
+                F.lit(None).cast("int").alias("run_no"),
+                F.lit(None).cast("timestamp").alias("loaded_at"),
+            ]
+            return df.select("load_batch", *run, F.lit(kind).alias("kind"))
+
+        rows = tagged("load_log", "file")
+        for t in WAREHOUSE_TABLES:
+            rows = rows.unionByName(tagged(t.name, "row"))
+        rows = rows.unionByName(tagged("load_rejects", "reject"))
+        per_run = rows.groupBy("load_batch").agg(
+            F.max("run_no").alias("run_no"),
+            F.max("loaded_at").alias("loaded_at"),
+            F.count_if(F.col("kind") == "file").alias("files"),
+            F.count_if(F.col("kind") == "row").alias("loaded_rows"),
+            F.count_if(F.col("kind") == "reject").alias("rejected_lines"),
+        )
+        # Partitions of an uncommitted run have no log rows and are left out.
+        return per_run.where(F.col("run_no").isNotNull()).select(
+            "run_no", "loaded_at", "files", "loaded_rows", "rejected_lines"
+        )
+
+
 def mixed_timestamps(lines: DataFrame) -> DataFrame:
     """The fourth field of order lines with eight fields, parsed by the accepted formats.
 

@@ -128,6 +128,9 @@ def test_bulk_load_is_restartable_and_exactly_once(spark):
     loader.load(df.unionByName(more))
     assert loader.table("fct_order").count() == first + 1
     assert loader.table("load_rejects").where("table_name = 'dim_client'").count() == 2
+    runs = sorted(tuple(r) for r in loader.run_report().drop("loaded_at").collect())
+    assert [r[:2] for r in runs] == [(1, df.select("file_path").distinct().count()), (2, 1)]
+    assert runs[1][2:] == (1, 0)
 
 
 def test_rejects_name_the_reason(spark):
