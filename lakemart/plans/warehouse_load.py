@@ -2,15 +2,19 @@
 
 Lines are validated column by column in the JVM. A valid line becomes one
 typed row; an invalid one goes to the quarantine table with its file, line
-number, text and the first reason it failed. Loads are restartable: every run
-writes one new ``load_batch`` partition per table and commits it by adding a
-partition to the load log last, so a rerun skips files already committed and
-drops any partition a failed run left uncommitted.
+number, text and the first reason it failed. Each line is read once per run
+and written once: a table's checked lines go to one folder split by outcome,
+and the table and quarantine partitions of the run point at those folders.
+Loads are restartable: every run writes one new ``load_batch`` partition per
+table and commits it by adding a partition to the load log last, so a rerun
+skips files already committed and drops any partition a failed run left
+uncommitted.
 """
 
 from __future__ import annotations
 
 import datetime
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -189,6 +193,24 @@ def rejected_rows(checked: DataFrame, table: CsvTable) -> DataFrame:
     )
 
 
+def outcomes(checked: DataFrame, table: CsvTable) -> DataFrame:
+    """Checked lines in one shape for a single write partitioned by ``outcome``.
+
+    A ``loaded`` row carries the typed columns and a null ``line``; a
+    ``rejected`` row carries the raw ``line`` and its ``reason`` with null
+    typed columns. Readers of either folder select their own columns.
+    """
+    ok = F.col("reason").isNull()
+    return checked.select(
+        "file_path",
+        F.col("line_no").cast("int").alias("line_no"),
+        *[F.when(ok, F.col(c.name)).alias(c.name) for c in table.columns],
+        F.when(~ok, F.col("line")).alias("line"),
+        "reason",
+        F.when(ok, F.lit("loaded")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+
+
 def reject_lines(lines: DataFrame) -> DataFrame:
     """Every warehouse line the load rejects, with table, file, line number, text and reason."""
     parts = [rejected_rows(validate(lines, t), t) for t in WAREHOUSE_TABLES]
@@ -237,9 +259,12 @@ class WarehouseLoader:
         catalog.create_table(
             self.spark,
             self.name("load_rejects"),
-            StructType(REJECT_SCHEMA.fields + [batch]),
+            StructType(
+                [f for f in REJECT_SCHEMA.fields if f.name != "table_name"]
+                + [batch, StructField("table_name", StringType())]
+            ),
             f"{self.root}/load_rejects",
-            ["load_batch"],
+            ["load_batch", "table_name"],
         )
         catalog.create_table(
             self.spark,
@@ -277,27 +302,8 @@ class WarehouseLoader:
         if fresh_files.isEmpty():
             return None
         batch = uuid.uuid4().hex[:16]
-        # Split every fresh line and join it to its file's header once; each
-        # table's validation then reads its own folder from that copy.
-        split_path = f"{self.root}/_lines/load_batch={batch}"
-        data_lines(fresh).drop("header").write.mode("errorifexists").parquet(split_path)
-        split = self.spark.read.parquet(split_path)
-        staged = {}
-        rejects = None
-        for t in WAREHOUSE_TABLES:
-            # Validate each line once: the checked lines are written aside and
-            # both the loaded rows and the rejects are read from that copy.
-            checked_path = f"{self.root}/_checked/load_batch={batch}/{t.name}"
-            validate_rows(split, t).write.mode("errorifexists").parquet(checked_path)
-            checked = self.spark.read.parquet(checked_path)
-            path = f"{self.root}/{t.name}/load_batch={batch}"
-            loaded_rows(checked, t).write.mode("errorifexists").parquet(path)
-            staged[t.name] = path
-            r = rejected_rows(checked, t)
-            rejects = r if rejects is None else rejects.unionByName(r)
-        reject_path = f"{self.root}/load_rejects/load_batch={batch}"
-        rejects.write.mode("errorifexists").parquet(reject_path)
-        staged["load_rejects"] = reject_path
+        # The run's file list is written first and fixes what it loads, even
+        # if more files land while it runs; it becomes the log entry at commit.
         log_path = f"{self.root}/load_log/load_batch={batch}"
         fresh_files.select(
             "file_path",
@@ -305,12 +311,40 @@ class WarehouseLoader:
             F.lit(run_no).alias("run_no"),
             F.lit(started).cast("timestamp").alias("loaded_at"),
         ).write.mode("errorifexists").parquet(log_path)
-        for table, path in staged.items():
-            catalog.switch_partition(self.spark, self.name(table), {"load_batch": batch}, path)
+        files = self.spark.read.schema(
+            StructType(self.LOG_SCHEMA.fields)
+        ).parquet(log_path).select("file_path")
+        staged: list[tuple[str, dict, str]] = []
+        for t in WAREHOUSE_TABLES:
+            # One validation pass per table, written once: valid rows and
+            # rejected lines land in sibling folders that become the table's
+            # and the quarantine's partitions for this run.
+            mine = lines.where(under(F.col("file_path"), t.folder)).join(files, "file_path", "left_semi")
+            path = f"{self.root}/_checked/load_batch={batch}/{t.name}"
+            outcomes(validate(mine, t), t).write.partitionBy("outcome").mode("errorifexists").parquet(path)
+            present = self._outcome_folders(path, t)
+            if "loaded" in present:
+                staged.append((t.name, {"load_batch": batch}, present["loaded"]))
+            if "rejected" in present:
+                staged.append(("load_rejects", {"load_batch": batch, "table_name": t.name}, present["rejected"]))
+        for table, values, path in staged:
+            catalog.switch_partition(self.spark, self.name(table), values, path)
         # Adding the log partition is the commit point of the run.
         catalog.switch_partition(self.spark, self.name("load_log"), {"load_batch": batch}, log_path)
         return batch
 
+    def _outcome_folders(self, path: str, table: CsvTable) -> dict[str, str]:
+        """The ``outcome=`` folders a partitioned write made, from its file listing."""
+        schema = StructType(
+            [StructField("file_path", StringType()), StructField("outcome", StringType())]
+        )
+        found = {}
+        for f in self.spark.read.schema(schema).parquet(path).inputFiles():
+            m = re.search(r"/outcome=([^/]+)/[^/]*$", f)
+            if m:
+                found[m.group(1)] = f"{path}/outcome={m.group(1)}"
+        return found
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.name(name)).drop("load_batch")
 
