@@ -9,6 +9,7 @@ before the switch leaves the old state readable.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,9 +71,38 @@ def switch_location(spark: SparkSession, table: str, path: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str], list[str]] | None:
+    """``(buckets, bucket_columns, sort_columns)`` of a bucketed table, else None."""
+    rows = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": table}).collect()
+    info = {r.col_name: r.data_type for r in rows}
+    if "Num Buckets" not in info:
+        return None
+
+    def names(text: str | None) -> list[str]:
+        inner = (text or "").strip().strip("[]")
+        return [c.strip().strip("`") for c in inner.split(",") if c.strip()]
+
+    return int(info["Num Buckets"]), names(info.get("Bucket Columns")), names(info.get("Sort Columns"))
+
+
 def replace_table_state(spark: SparkSession, table: str, next_state: DataFrame, path: str) -> None:
-    """Write ``next_state`` to the unused folder ``path``, then switch ``table`` to it."""
-    next_state.write.mode("errorifexists").parquet(path)
+    """Write ``next_state`` to the unused folder ``path``, then switch ``table`` to it.
+
+    A bucketed table's next state is written with the same bucket spec, by way
+    of a staging catalog entry over ``path`` that is dropped after the switch
+    (its files stay, as they are the table's).
+    """
+    spec = bucket_spec(spark, table)
+    if spec is None:
+        next_state.write.mode("errorifexists").parquet(path)
+    else:
+        buckets, columns, sort = spec
+        staging = f"{table}__next_{uuid.uuid4().hex[:12]}"
+        writer = next_state.write.mode("errorifexists").option("path", path).bucketBy(buckets, *columns)
+        if sort:
+            writer = writer.sortBy(*sort)
+        writer.saveAsTable(staging)
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": staging})
     switch_location(spark, table, path)
 
 

@@ -238,3 +238,21 @@ def test_verified_update_matches_model(spark, tables):
         actual = age if applies and target in people else None
         final = "SUCCESS" if applies and actual is not None and actual == age else "FAIL"
         assert got[r.request_id] == (target, age, actual, first, final), r.body
+
+
+def test_upsert_moves_only_the_calls(spark):
+    from lakemart.plans.layout import physical_plan
+
+    ws = Workspace.create(spark, "test-bucketed-upsert")
+    table = P.store_people(spark, ws, people_df(spark))
+    calls = spark.createDataFrame([call(1, 2, "Bo B", 42, "Bern"), call(2, 9, "Di", 30, "Riga")], CALL_SCHEMA)
+    plan = physical_plan(P.apply_calls(spark.table(table), calls))
+    # The stored table is read bucket by bucket; the one shuffle is the calls'.
+    assert "Bucketed: true" in plan
+    assert len(re.findall(r"Exchange \(\d+\)", plan)) == 1
+    P.upsert_calls(spark, ws, table, calls)
+    assert catalog.bucket_spec(spark, table) == (P.PEOPLE_BUCKETS, ["person_id"], ["person_id"])
+    assert sorted(r.person_id for r in spark.table(table).collect()) == [1, 2, 3, 9]
+    # The staging entry of the rewrite is gone; the table's files stay.
+    names = {r.tableName for r in spark.sql(f"SHOW TABLES IN {ws.database}").collect()}
+    assert names == {"people", "people_call_violations"}
