@@ -211,6 +211,18 @@ def outcomes(checked: DataFrame, table: CsvTable) -> DataFrame:
     )
 
 
+def outcome_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The ``outcome=`` folders a write partitioned by outcome made below ``path``,
+    from its file listing (no job runs)."""
+    schema = StructType([StructField("file_path", StringType()), StructField("outcome", StringType())])
+    found = {}
+    for f in spark.read.schema(schema).parquet(path).inputFiles():
+        m = re.search(r"/outcome=([^/]+)/[^/]*$", f)
+        if m:
+            found[m.group(1)] = f"{path}/outcome={m.group(1)}"
+    return found
+
+
 def reject_lines(lines: DataFrame) -> DataFrame:
     """Every warehouse line the load rejects, with table, file, line number, text and reason."""
     parts = [rejected_rows(validate(lines, t), t) for t in WAREHOUSE_TABLES]
@@ -322,7 +334,7 @@ class WarehouseLoader:
             mine = lines.where(under(F.col("file_path"), t.folder)).join(files, "file_path", "left_semi")
             path = f"{self.root}/_checked/load_batch={batch}/{t.name}"
             outcomes(validate(mine, t), t).write.partitionBy("outcome").mode("errorifexists").parquet(path)
-            present = self._outcome_folders(path, t)
+            present = outcome_folders(self.spark, path)
             if "loaded" in present:
                 staged.append((t.name, {"load_batch": batch}, present["loaded"]))
             if "rejected" in present:
@@ -333,18 +345,6 @@ class WarehouseLoader:
         catalog.switch_partition(self.spark, self.name("load_log"), {"load_batch": batch}, log_path)
         return batch
 
-    def _outcome_folders(self, path: str, table: CsvTable) -> dict[str, str]:
-        """The ``outcome=`` folders a partitioned write made, from its file listing."""
-        schema = StructType(
-            [StructField("file_path", StringType()), StructField("outcome", StringType())]
-        )
-        found = {}
-        for f in self.spark.read.schema(schema).parquet(path).inputFiles():
-            m = re.search(r"/outcome=([^/]+)/[^/]*$", f)
-            if m:
-                found[m.group(1)] = f"{path}/outcome={m.group(1)}"
-        return found
-
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.name(name)).drop("load_batch")
 

@@ -2,10 +2,12 @@
 
 New files under the watched folder are read as lines in parallel splits and
 numbered exactly per source file (a file arrives whole within one
-micro-batch), then validated by the bulk load's rules. Each micro-batch's valid rows and rejected lines go to a partition of
-their table named by the batch id, written aside and switched in; the stream
-checkpoint records which files each batch covered. A restart therefore neither
-skips a file nor loads one twice: a replayed batch rewrites its own partition.
+micro-batch), then validated by the bulk load's rules. Each micro-batch is
+validated and written once, split into valid rows and rejected lines; those
+folders become the partitions, named by the batch id, of the order and
+quarantine tables. The stream checkpoint records which files each batch
+covered. A restart therefore neither skips a file nor loads one twice: a
+replayed batch rewrites its own partitions.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from lakemart.plans.warehouse_load import ORDERS, REJECT_SCHEMA, loaded_rows, rejected_rows, validate
+from lakemart.plans.warehouse_load import ORDERS, REJECT_SCHEMA, outcome_folders, outcomes, validate
 from lakemart.sources import catalog
 from lakemart.sources.landing import landed_path, number_lines
 
@@ -55,14 +57,16 @@ class CsvAutoloader:
 
     def apply_batch(self, raw: DataFrame, batch_id: int, lake_root: str) -> None:
         lines = number_lines(raw, landed_path(F.col("part_path"), lake_root))
-        checked = validate(lines, ORDERS)
-        for table, rows in (
-            (self.orders_table, loaded_rows(checked, ORDERS)),
-            (self.rejects_table, rejected_rows(checked, ORDERS)),
-        ):
-            path = f"{self.root}/staged/{table.split('.')[-1]}/batch_id={batch_id}/v-{uuid.uuid4().hex[:12]}"
-            rows.write.parquet(path)
-            catalog.switch_partition(self.spark, table, {"batch_id": batch_id}, path)
+        checked = outcomes(validate(lines, ORDERS), ORDERS).withColumn("table_name", F.lit(ORDERS.name))
+        path = f"{self.root}/staged/batch_id={batch_id}/v-{uuid.uuid4().hex[:12]}"
+        checked.write.partitionBy("outcome").parquet(path)
+        present = outcome_folders(self.spark, path)
+        for table, outcome in ((self.orders_table, "loaded"), (self.rejects_table, "rejected")):
+            if outcome in present:
+                catalog.switch_partition(self.spark, table, {"batch_id": batch_id}, present[outcome])
+            else:
+                # A replayed batch without such rows must not keep an earlier attempt's.
+                catalog.drop_partition(self.spark, table, {"batch_id": batch_id})
 
     def run(self, lake_root: str, folder: str, checkpoint: str, trigger: dict | None = None,
             files_per_batch: int | None = None):
