@@ -175,8 +175,27 @@ def compact(spark: SparkSession, table: str, sort_by: list[str], path: str, file
     never a partial rewrite; the rows are unchanged."""
     rows = spark.table(table)
     keys = [F.col(c) for c in sort_by]
-    arranged = rows.repartitionByRange(files, *keys) if files else rows.repartitionByRange(*keys)
-    arranged.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
-    catalog.switch_location(spark, table, path)
+    spec = catalog.bucket_spec(spark, table)
+    if spec is None:
+        arranged = rows.repartitionByRange(files, *keys) if files else rows.repartitionByRange(*keys)
+        arranged.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
+        catalog.switch_location(spark, table, path)
+    else:
+        # A bucketed table keeps its buckets. Its scan is kept bucketed for this
+        # rewrite, so each task reads one bucket's files and writes one sorted
+        # file for it, with no shuffle; otherwise Spark drops the repartition
+        # as redundant with the bucketing and then drops the bucketed scan.
+        buckets, columns, _ = spec
+        setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+        previous = spark.conf.get(setting, None)
+        spark.conf.set(setting, "false")
+        try:
+            arranged = spark.table(table).repartition(buckets, *columns).sortWithinPartitions(*keys)
+            catalog.replace_table_state(spark, table, arranged, path)
+        finally:
+            if previous is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, previous)
     _set_properties(spark, table, {SORT_PROPERTY: ",".join(sort_by)})
     analyze(spark, table)

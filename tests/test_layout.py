@@ -111,3 +111,22 @@ def test_numbering_is_dense_over_many_partitions(spark):
     got = numbered(df, ["k"], partitions=5).collect()
     assert [r.position for r in got] == list(range(1, 1001))
     assert [r.k for r in got] == list(range(1000))
+
+
+def test_compaction_of_a_bucketed_table_keeps_its_buckets(spark, sf001, duck):
+    from lakemart.sources import catalog
+
+    ws = Workspace.create(spark, "test-compact-buckets")
+    fact, _, _ = layout._inputs(spark, sf001)
+    table = ws.table("f")
+    L.write_distributed(fact, table, ws.path("f", "v1"), "client_id", 4, spread=3)
+    before = len(spark.table(table).inputFiles())
+    L.compact(spark, table, layout.FACT_SORT, ws.fresh_path("f"))
+    after = spark.table(table).inputFiles()
+    assert catalog.bucket_spec(spark, table)[:2] == (4, ["client_id"])
+    assert len(after) <= 4 < before
+    assert rows_of(spark.table(table)) == sql_rows(duck, layout.FACT_TABLE_SQL)
+    # Each file holds one bucket: its client ids all hash to the file's bucket.
+    for f in after:
+        ids = spark.read.parquet(f).select(F.pmod(F.hash("client_id"), F.lit(4)).alias("b")).distinct()
+        assert ids.count() == 1
