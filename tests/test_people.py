@@ -251,7 +251,8 @@ def test_upsert_moves_only_the_calls(spark):
     assert "Bucketed: true" in plan
     assert len(re.findall(r"Exchange \(\d+\)", plan)) == 1
     P.upsert_calls(spark, ws, table, calls)
-    assert catalog.bucket_spec(spark, table) == (P.PEOPLE_BUCKETS, ["person_id"], [])
+    expected = max(P.PEOPLE_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert catalog.bucket_spec(spark, table) == (expected, ["person_id"], [])
     assert sorted(r.person_id for r in spark.table(table).collect()) == [1, 2, 3, 9]
     # The staging entry of the rewrite is gone; the table's files stay.
     names = {r.tableName for r in spark.sql(f"SHOW TABLES IN {ws.database}").collect()}
