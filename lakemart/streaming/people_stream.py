@@ -98,14 +98,18 @@ def run_people_stream(
     snapshots = _snapshots(spark, table, root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = batch_changes(batch)
-        touched = touched_values(changes, "bucket")
-        if not touched:
-            return
-        current = snapshots.touched_rows(touched)
-        salt = F.pmod(F.hash("person_id"), F.lit(8))
-        next_rows = _combine(current, changes).repartition(F.col("bucket"), salt)
-        snapshots.commit(current.schema, next_rows, touched)
+        # One row per person of the batch, used twice: kept rather than recomputed.
+        changes = batch_changes(batch).persist()
+        try:
+            touched = touched_values(changes, "bucket")
+            if not touched:
+                return
+            current = snapshots.touched_rows(touched)
+            salt = F.pmod(F.hash("person_id"), F.lit(8))
+            next_rows = _combine(current, changes).repartition(F.col("bucket"), salt)
+            snapshots.commit(current.schema, next_rows, touched)
+        finally:
+            changes.unpersist()
 
     return (
         calls.writeStream.foreachBatch(merge)
