@@ -15,7 +15,7 @@ SLICE_ROWS = 512
 def map_slices(
     df: DataFrame,
     make: Callable[[], Callable[[dict[str, pa.Array]], dict[str, object]]],
-    schema: str,
+    schema: str | StructType,
     rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Apply a function to ``df`` a few hundred rows at a time, inside the tasks.
@@ -25,7 +25,7 @@ def map_slices(
     Neither input nor output of more than ``rows`` rows is held in Python at
     once besides Spark's own batch, so very long texts stay within memory.
     """
-    out: StructType = _parse_datatype_string(schema)
+    out = _parse_datatype_string(schema) if isinstance(schema, str) else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(out)

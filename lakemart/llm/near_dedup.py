@@ -176,6 +176,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = THRESHOL
     )
 
 
+def without_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, that are the first of their near-duplicate group (five-word shingles)."""
+    repeats = near_duplicates(docs).where("NOT kept").select("doc_id")
+    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, similarity of 0.8 or more."""
     return near_duplicates(read_input(spark, base, "documents"), shingle=4, threshold=THRESHOLD)

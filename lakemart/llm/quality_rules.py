@@ -43,17 +43,16 @@ def _tail(column: str, first: int) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with word, symbol and repetition measurements of each whole text.
+    """``document`` (the row of ``docs``) with word, symbol and repetition measurements of its whole text.
 
-    Null and empty texts measure 0 throughout. Repeated rows each give a row;
-    other columns are not carried.
+    Null and empty texts measure 0 throughout. Repeated rows each give a row.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\r\x0b\x0c"))) > 0)
     words = F.filter(F.split(text, WORD_GAPS), lambda w: w != "")
-    cut = docs.select("doc_id", text.alias("text"), words.alias("words"), lines.alias("lines"))
+    cut = docs.select(F.struct("*").alias("document"), text.alias("text"), words.alias("words"), lines.alias("lines"))
     hashed = cut.select(
-        "doc_id",
+        "document",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", WORD_GAPS, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", SYMBOLS, "")).cast("long").alias("n_symbols"),
@@ -101,6 +100,11 @@ def passes(policy: str) -> Column:
     return F.col("failed").bitwiseAND(F.lit(rule_mask(POLICIES[policy]))) == 0
 
 
+def without_rejected(docs: DataFrame, policy: str) -> DataFrame:
+    """The rows of ``docs``, all columns, that pass the policy."""
+    return ledger(docs).where(passes(policy)).select("document.*")
+
+
 def ablation(rows: DataFrame, policy: str) -> DataFrame:
     """Per rule of a policy: documents failing it, and those kept if it were dropped.
 
@@ -121,6 +125,6 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Measurements of every document, whether it fails the base rules and whether the policy keeps it."""
     rows = ledger(read_input(spark, base, "documents"))
     return rows.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "failed",
     )
