@@ -76,19 +76,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...] =
     for the rates. A null level value is a group of its own; null and empty
     texts are scored by zero measurements. Other columns are not carried.
     """
-    named = docs.select("doc_id", *[F.coalesce(F.col(c).cast("string"), F.lit("\0")).alias(c) for c in levels])
-    measured = stored(measure(docs.select("doc_id", "text")).select("document.doc_id", *_features()), "measurements")
+    named = docs.select("doc_id", "text", *[F.coalesce(F.col(c).cast("string"), F.lit("\0")).alias(c) for c in levels])
+    measured = measure(named).select("document.doc_id", *[f"document.{c}" for c in levels], *_features())
+    measured = stored(measured, "measurements")
     # Five numbers for each of the bounded number of training rows.
     seen = measured.join(F.broadcast(training_labels(labels, "quality")), "doc_id").select(*FEATURES, "label").toPandas()
     weights = fit_logistic(seen[list(FEATURES)].to_numpy(float), seen["label"].to_numpy(float), penalty=1e-4)
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out("doc_id")).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    rates, rate = site_rates(named.join(usable, "doc_id", "left"), levels)
+    known = measured.select("doc_id", *levels).join(usable, "doc_id", "left")
+    rates, rate = site_rates(known, levels)
     evidence = F.lit(float(weights[-1]))
     for name, weight in zip(FEATURES, weights, strict=False):
         evidence = evidence + F.col(name) * float(weight)
-    text = measured.select("doc_id", evidence.alias("evidence"))
-    joined = named.join(stored(rates, "site-rates"), list(levels)).join(text, "doc_id")
-    odds = F.col("evidence") + _logit(F.col("rate")) - float(np.log(rate / (1 - rate)))
+    joined = measured.join(stored(rates, "site-rates"), list(levels))
+    odds = evidence + _logit(F.col("rate")) - float(np.log(rate / (1 - rate)))
     score = 1 / (1 + F.exp(-odds))
     return joined.select(
         "doc_id", held_out("doc_id").alias("held_out"), score.alias("score"), F.col("rate").alias("site_rate"), (score >= 0.5).alias("kept")
