@@ -12,9 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: either a double-quoted run ("" inside stands for ") or unquoted
-# text without commas or quotes.
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-WELL_FORMED = rf"^(?:{FIELD})(?:,(?:{FIELD}))*$"
+# text without commas or quotes. Possessive repeats never step back, so the
+# depth of matching does not grow with the length of a field or line.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+WELL_FORMED = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+$"
 # Every field is preceded by a comma once the line is prefixed with one, so
 # each match consumes at least one character and empty fields are kept.
 FIELD_AFTER_COMMA = rf",({FIELD})"
@@ -22,7 +23,7 @@ FIELD_AFTER_COMMA = rf",({FIELD})"
 
 def without_line_end(line: Column) -> Column:
     """``line`` with one trailing carriage return removed."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:

@@ -44,35 +44,42 @@ EXPECTED_CUSTOMER_COLUMNS = [
 
 
 def register_crawled(spark: SparkSession, database: str, root: str, schema_rows: list) -> list[str]:
-    """Register one CSV catalog table per crawled folder with the inferred columns."""
+    """Register one catalog table per crawled folder with the inferred columns.
+
+    Only the first part of a landed file starts with its header, so Spark's
+    header option would take a data row from every other part. Each folder is
+    therefore exposed as text columns, and the table is a view over them that
+    leaves out the header lines and converts the types.
+    """
     tables: dict[str, list] = {}
-    folders: dict[str, str] = {}
     for row in schema_rows:
         tables.setdefault(row.table_name, []).append(row)
-        folders[row.table_name] = row.folder
     names = []
     for table, cols in sorted(tables.items()):
         cols = sorted(cols, key=lambda r: r.position)
-        schema = StructType(
-            [StructField(c.column_name, _crawled_type(c.data_type)) for c in cols]
-        )
-        name = f"{database}.{table}"
+        name, text = f"{database}.{table}", f"{database}.{table}__text"
         catalog.create_table(
             spark,
-            name,
-            schema,
-            f"{root.rstrip('/')}/{folders[table]}",
+            text,
+            StructType([StructField(c.column_name, StringType()) for c in cols]),
+            f"{root.rstrip('/')}/{cols[0].folder}",
             fmt="csv",
-            options={"header": "true", "escape": '\\"', "recursiveFileLookup": "true"},
+            options={"header": "false", "escape": '\\"', "recursiveFileLookup": "true"},
+        )
+        columns = [(_quoted(c.column_name), c.column_name.replace("\\", "\\\\").replace("'", "\\'"), c.data_type) for c in cols]
+        is_header = " AND ".join(f"coalesce({q} = '{text_name}', true)" for q, text_name, _ in columns)
+        filled = f"coalesce({', '.join(q for q, _, _ in columns)}) IS NOT NULL" if columns else "true"
+        values = ", ".join(f"try_cast({q} AS {kind}) AS {q}" for q, _, kind in columns)
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, name.split('.')))} AS "
+            f"SELECT {values} FROM {'.'.join(map(_quoted, text.split('.')))} WHERE {filled} AND NOT ({is_header})"
         )
         names.append(name)
     return names
 
 
-def _crawled_type(name: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(name.lower())
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def schema_drift(lines: DataFrame, folder: str, expected: list[tuple[str, str]]) -> DataFrame:

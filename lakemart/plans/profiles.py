@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.dates import in_range
 from lakemart.session import Workspace
+from lakemart.sources import catalog
 from lakemart.sources.items import (
     KEY,
     attr_n,
     attr_s,
     final_items,
-    number,
+    number_at_least,
     requested_keys,
     write_entries,
 )
@@ -46,7 +47,7 @@ def signup_instant(item: Column) -> Column:
 
 def age_at_least(item: Column, minimum: int) -> Column:
     """Age tagged N with a numeric value of at least ``minimum`` (numbers, not text)."""
-    return F.coalesce(number(attr_n(item, "age")) >= F.lit(minimum), F.lit(False))
+    return number_at_least(attr_n(item, "age"), minimum)
 
 
 def city_is(item: Column, city: str) -> Column:
@@ -96,10 +97,13 @@ class ProfileStores:
             items = final_items(entries.where(F.col("table_name") == name))
             # Hash-partitioning on the key with the bucket count uses the same
             # hash as bucketing, so each task writes exactly one bucket file.
+            items = items.repartition(self.buckets, KEY)
+            if catalog.table_exists(self.spark, self.table(name)):
+                # The old store stays in place until the new one is complete.
+                catalog.replace_table_state(self.spark, self.table(name), items, self.ws.fresh_path(name))
+                continue
             (
-                items.repartition(self.buckets, KEY)
-                .write.mode("overwrite")
-                .option("path", self.ws.fresh_path(name))
+                items.write.option("path", self.ws.fresh_path(name))
                 .bucketBy(self.buckets, KEY)
                 .sortBy(KEY)
                 .saveAsTable(self.table(name))
@@ -115,18 +119,36 @@ class ProfileStores:
         """The item stored under exactly ``key``; reads only that key's bucket.
 
         Spark skips bucket pruning for a lone filter unless bucketed scans are
-        always used, so this switches the automatic choice off for the session.
+        always used, so the plan is made with the automatic choice off, and
+        the session's own setting is restored.
         """
-        self.spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-        return self.store(name).where(F.col(KEY) == F.lit(key))
+        setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "false")
+        try:
+            found = self.store(name).where(F.col(KEY) == F.lit(key))
+            found._jdf.queryExecution().executedPlan()
+        finally:
+            self.spark.conf.set(setting, before)
+        return found
+
+    def _found(self, keys: DataFrame, name: str) -> DataFrame:
+        """The items of the distinct requested keys.
+
+        Every key is looked up once in its bucket and the result is written
+        aside, so the join with the requests can split a key that very many ask for.
+        """
+        path = self.ws.fresh_path("found")
+        keys.select(KEY).distinct().join(self.store(name), KEY, "inner").write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def batch_get(self, keys: DataFrame, name: str = "profile_store") -> DataFrame:
         """Items for ``(request_id, customer_id)`` keys; misses are omitted."""
-        return keys.join(self.store(name), KEY, "inner").select("request_id", KEY, "item")
+        return keys.join(self._found(keys, name), KEY, "inner").select("request_id", KEY, "item")
 
     def hit_miss(self, keys: DataFrame, name: str = "profile_store") -> DataFrame:
         """Every requested key with ``found`` telling whether the store holds it."""
-        present = self.store(name).select(KEY, F.lit(True).alias("found"))
+        present = self._found(keys, name).select(KEY, F.lit(True).alias("found"))
         return keys.join(present, KEY, "left").select(
             "request_id", KEY, F.coalesce(F.col("found"), F.lit(False)).alias("found")
         )

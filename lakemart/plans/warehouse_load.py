@@ -33,7 +33,7 @@ from lakemart.functions.dates import parse_date, parse_timestamp
 from lakemart.functions.numbers import strict_integer, strict_money
 from lakemart.session import Workspace
 from lakemart.sources import catalog
-from lakemart.sources.landing import data_lines, table_of, under
+from lakemart.sources.landing import data_lines, headers, table_of, under
 from lakemart.sources.tables import read_input
 
 
@@ -141,7 +141,7 @@ def _convert(col: CsvColumn, text: Column) -> tuple[Column, Column]:
     return value, bad
 
 
-def validate(lines: DataFrame, table: CsvTable) -> DataFrame:
+def validate(lines: DataFrame, table: CsvTable, first_lines: DataFrame | None = None) -> DataFrame:
     """Data lines of ``table``'s files with typed columns and a ``reason`` (null when valid).
 
     Skips empty lines and lines equal to their file's header; removes a
@@ -149,7 +149,7 @@ def validate(lines: DataFrame, table: CsvTable) -> DataFrame:
     count (which must be the table's column count) and every field must
     convert, an empty field meaning null.
     """
-    return validate_rows(data_lines(lines.where(under(F.col("file_path"), table.folder))), table)
+    return validate_rows(data_lines(lines.where(under(F.col("file_path"), table.folder)), first_lines), table)
 
 
 def validate_rows(rows: DataFrame, table: CsvTable) -> DataFrame:
@@ -326,6 +326,9 @@ class WarehouseLoader:
         files = self.spark.read.schema(
             StructType(self.LOG_SCHEMA.fields)
         ).parquet(log_path).select("file_path")
+        headers_path = f"{self.root}/_headers/load_batch={batch}"
+        headers(warehouse).join(files, "file_path", "left_semi").write.mode("errorifexists").parquet(headers_path)
+        first_lines = self.spark.read.parquet(headers_path)
         staged: list[tuple[str, dict, str]] = []
         for t in WAREHOUSE_TABLES:
             # One validation pass per table, written once: valid rows and
@@ -333,7 +336,7 @@ class WarehouseLoader:
             # and the quarantine's partitions for this run.
             mine = lines.where(under(F.col("file_path"), t.folder)).join(files, "file_path", "left_semi")
             path = f"{self.root}/_checked/load_batch={batch}/{t.name}"
-            outcomes(validate(mine, t), t).write.partitionBy("outcome").mode("errorifexists").parquet(path)
+            outcomes(validate(mine, t, first_lines), t).write.partitionBy("outcome").mode("errorifexists").parquet(path)
             present = outcome_folders(self.spark, path)
             if "loaded" in present:
                 staged.append((t.name, {"load_batch": batch}, present["loaded"]))

@@ -41,6 +41,12 @@ def number(text: Column) -> Column:
     return text.try_cast("decimal(38,9)")
 
 
+def number_at_least(text: Column, minimum: int) -> Column:
+    """Whether number text is at least ``minimum``; numbers too large for an exact decimal included."""
+    exact = number(text) >= F.lit(minimum)
+    return F.coalesce(exact, text.try_cast("double") >= F.lit(minimum), F.lit(False))
+
+
 def write_entries(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Flatten batch-write requests into one row per put or delete entry.
 

@@ -49,22 +49,27 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its first line (``header``) and header field names."""
-    first = lines.groupBy("file_path").agg(
-        F.min_by(without_line_end(F.col("line")), F.col("line_no")).alias("header")
-    )
+    """One row per file: its first line (``header``) and header field names.
+
+    The filter on the line number reaches the scan, and as no aggregate is
+    involved, a join with the result can split a very large file's lines.
+    """
+    first = lines.where("line_no = 1").select("file_path", without_line_end(F.col("line")).alias("header"))
     return first.withColumn("header_fields", split_fields(F.col("header")))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
     """Non-empty, non-header lines with their fields and their file's header.
 
+    ``first_lines`` are the stored ``headers`` of the files, if there are any: with their size
+    known, the planner can broadcast them and leave the lines where they are.
+
     Adds ``text`` (the line without a trailing carriage return), ``fields``
     (null when malformed), ``n_fields`` (-1 when malformed), ``header`` and
     ``header_fields``.
     """
     cleaned = lines.withColumn("text", without_line_end(F.col("line")))
-    joined = cleaned.join(headers(lines), "file_path")
+    joined = cleaned.join(headers(lines) if first_lines is None else first_lines, "file_path")
     body = joined.where((F.col("text") != "") & (F.col("text") != F.col("header")))
     fields = body.withColumn("fields", split_fields(F.col("text")))
     return fields.withColumn("n_fields", field_count(F.col("fields")))

@@ -68,13 +68,14 @@ class CsvAutoloader:
                 # A replayed batch without such rows must not keep an earlier attempt's.
                 catalog.drop_partition(self.spark, table, {"batch_id": batch_id})
 
-    def run(self, lake_root: str, folder: str, checkpoint: str, trigger: dict | None = None,
-            files_per_batch: int | None = None):
-        """Watch ``<lake_root>/<folder>`` (files written by ``land_lines``)."""
+    def run(self, lake_root: str, folder: str, checkpoint: str, trigger: dict | None = None):
+        """Watch ``<lake_root>/<folder>`` (files written by ``land_lines``).
+
+        A source file may have several part files, and its lines are numbered
+        over all of them, so a micro-batch takes everything that has arrived.
+        """
         self.create()
         reader = self.spark.readStream.format("text").option("lineSep", "\n")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         lines = reader.load(f"{lake_root.rstrip('/')}/{folder}").select(
             F.col("_metadata.file_path").alias("part_path"),
             F.col("_metadata.file_block_start").alias("block"),

@@ -4,7 +4,8 @@ A distinct order count cannot be updated from per-group totals alone, so the
 job keeps a state table with one row per ``(month, city, category,
 order_id)``: the sum and count of net amounts of the joined lines seen so far.
 It is partitioned by month, and every month records the last batch merged
-into it (``applied_through``). A micro-batch merges its lines into the months
+into it (``applied_through``) and its stream: batch numbers start anew with a
+new checkpoint, whose lines are new ones. A micro-batch merges its lines into the months
 it touches, skipping months that already hold it (a replay after a failure),
 and then recomputes those months' report rows from the state and switches
 them in. The cost of a batch depends on the months it touches, not on how
@@ -13,6 +14,7 @@ many batches came before.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,7 @@ STATE_SCHEMA = StructType(
         StructField("net_sum", DecimalType(24, 2)),
         StructField("net_count", LongType()),
         StructField("applied_through", LongType()),
+        StructField("stream_id", StringType()),
         StructField("month", StringType()),
     ]
 )
@@ -79,7 +82,7 @@ def contributions(lines: DataFrame, client: DataFrame, item: DataFrame) -> DataF
     )
 
 
-def merge_state(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+def merge_state(current: DataFrame, batch: DataFrame, batch_id: int, stream_id: str = "") -> DataFrame:
     """Per-order sums of the stored state plus one batch's contributions."""
     columns = ["month", "client_city", "item_category", "order_id", "net_sum", "net_count"]
     both = current.select(*columns).unionByName(batch.select(*columns))
@@ -87,6 +90,7 @@ def merge_state(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFram
         F.sum("net_sum").cast("decimal(24,2)").alias("net_sum"),
         F.sum("net_count").cast("bigint").alias("net_count"),
         F.lit(batch_id).cast("bigint").alias("applied_through"),
+        F.lit(stream_id).alias("stream_id"),
     )
 
 
@@ -128,7 +132,9 @@ class SalesReportStream:
             self.spark, self.report_table, REPORT_TABLE_SCHEMA, f"{self.root}/report", ["month"]
         )
 
-    def apply_batch(self, lines: DataFrame, client: DataFrame, item: DataFrame, batch_id: int) -> None:
+    def apply_batch(
+        self, lines: DataFrame, client: DataFrame, item: DataFrame, batch_id: int, stream_id: str = ""
+    ) -> None:
         staged = f"{self.root}/batches/batch_id={batch_id}/v-{uuid.uuid4().hex[:12]}"
         contributions(lines, client, item).write.parquet(staged)
         batch = self.spark.read.parquet(staged)
@@ -140,14 +146,14 @@ class SalesReportStream:
         # One row per touched month: a small list.
         applied = {
             r[0]
-            for r in state.groupBy("month").agg(F.max("applied_through").alias("t"))
+            for r in state.where(F.col("stream_id") == stream_id).groupBy("month").agg(F.max("applied_through").alias("t"))
             .where(F.col("t") >= batch_id)
             .collect()
         }
         todo = [m for m in months if m not in applied]
         if todo:
             merged = merge_state(
-                state.where(F.col("month").isin(todo)), batch.where(F.col("month").isin(todo)), batch_id
+                state.where(F.col("month").isin(todo)), batch.where(F.col("month").isin(todo)), batch_id, stream_id
             )
             rewrite_partitions(self.spark, self.state_table, f"{self.root}/state", "month", todo, merged)
         current = self.spark.table(self.state_table).where(F.col("month").isin(months))
@@ -161,7 +167,9 @@ class SalesReportStream:
         self.create()
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            self.apply_batch(batch, client, item, batch_id)
+            # Spark keeps the stream's identity in its checkpoint folder.
+            known = self.spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()
+            self.apply_batch(batch, client, item, batch_id, json.loads(known.value)["id"])
 
         return (
             lines.writeStream.foreachBatch(merge)
