@@ -6,12 +6,12 @@
    taking the greater register.
 2. Documents with the same set form a class; one sketch stands for it.
 3. Classes that agree in a band of registers become candidates: each member of
-   such a bucket is paired with the bucket's first and last member, so a bucket of n classes gives
-   at most 2n pairs.
+   such a bucket is paired with two others, so a bucket of n classes gives at most 2n pairs.
 4. Both registers and both set sizes give the likelihood of every similarity;
    pairs whose most likely similarity is far below the threshold are dropped.
 5. The rest are confirmed on their full shingle sets. Confirmed links form
-   components.
+   components. Steps 3 to 5 are repeated with other pairs in the buckets whose
+   members are still in different components.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,14 +89,26 @@ def sketch(docs: DataFrame, shingle: int) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), make, schema)
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs of classes (``a`` > ``b``) that share a bucket, each member with the bucket's first and last."""
-    keys = classes.select("id", F.posexplode("bands").alias("band", "value")).select(
-        "id", F.xxhash64("band", "value").alias("key")
+def candidate_pairs(classes: DataFrame, again: bool = False) -> DataFrame:
+    """Pairs of classes (``a`` > ``b``) that share a bucket but no ``component`` yet.
+
+    Each member is paired with two others: the bucket's first and last or, ``again``, two
+    that differ from bucket to bucket. Buckets of a single component have nothing to add.
+    """
+    keys = classes.select("id", "component", F.posexplode("bands").alias("band", "value")).select(
+        "id", "component", F.xxhash64("band", "value").alias("key")
+    )
+    order = F.xxhash64("id", "key") if again else F.col("id")
+    member = F.struct("id", "component")
+    hubs = keys.groupBy("key").agg(
+        F.min_by(member, order).alias("first"),
+        F.max_by(member, order).alias("last"),
+        F.min("component").alias("least"),
+        F.max("component").alias("greatest"),
     )
-    hubs = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    met = keys.join(stored(hubs, "buckets"), "key").select("id", F.explode(F.array("first", "last")).alias("hub"))
-    return met.where("id <> hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
+    hubs = stored(hubs.where("least < greatest").select("key", F.array("first", "last").alias("hubs")), "buckets")
+    met = keys.join(hubs, "key").select("id", "component", F.explode("hubs").alias("hub")).where("component <> hub.component")
+    return met.select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
 
 
 def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
@@ -121,7 +134,7 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shing
             sets = shingle_sets(cols["text_a"].to_pylist(), shingle)
             # Rows of one hub come together, so its set is made once.
             hubs = {i: n for n, i in enumerate(b) if i not in known}
-            fresh = shingle_sets(cols["text_b"].take(list(hubs.values())).to_pylist(), shingle)
+            fresh = shingle_sets(cols["text_b"].take(pa.array(list(hubs.values()), pa.int64())).to_pylist(), shingle)
             all_hubs = known | dict(zip(hubs, fresh, strict=True))
             keep = []
             for n, (s, i) in enumerate(zip(sets, b, strict=True)):
@@ -165,8 +178,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = THRESHOL
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
         "classes",
     )
-    links = confirmed_links(candidate_pairs(classes), classes, docs, shingle, threshold)
-    groups = components(links)
+    alone = classes.withColumn("component", F.col("id"))
+    links = stored(confirmed_links(candidate_pairs(alone), classes, docs, shingle, threshold), "links")
+    groups = stored(components(links), "groups")
+    # Two members may have met only beside a third that is like neither: look again where groups still differ.
+    grouped = classes.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    more = stored(confirmed_links(candidate_pairs(grouped, again=True), classes, docs, shingle, threshold), "links")
+    if not more.isEmpty():
+        groups = components(links.unionAll(more))
     roots = classes.select("set_key", "id").join(groups, F.col("id") == F.col("node"), "left")
     roots = roots.select("set_key", F.coalesce("component", "id").alias("component_id"))
     grouped = sketched.select("doc_id", "n_shingles", "set_key").join(stored(roots, "roots"), "set_key", "left")
