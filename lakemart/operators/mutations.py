@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakemart.operators.topk import numbered
 
@@ -28,6 +29,27 @@ def accepted(rows: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     return rows.where(ok)
 
 
+def with_defaults(rows: DataFrame, schema: StructType, defaults: dict[str, Column]) -> DataFrame:
+    """``rows`` with the columns of ``schema``: one that ``rows`` lacks takes its default, or null.
+
+    A null that is given stays null.
+    """
+    out = []
+    for field in schema.fields:
+        value = F.col(field.name) if field.name in rows.columns else defaults.get(field.name, F.lit(None))
+        out.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*out)
+
+
+def new_keys(rows: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:
+    """``(key, order)`` of each key's first row, for keys that ``stored`` lacks.
+
+    All other rows would break the key's uniqueness. ``order`` is unique.
+    """
+    first = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias(order))
+    return first.join(stored.select(key), key, "left_anti")
+
+
 def latest_per_key(changes: DataFrame, key: str, sequence: str, columns: list[str]) -> DataFrame:
     """The change with the highest ``sequence`` per ``key``, as ``(key, last)``.
 

@@ -32,8 +32,8 @@ from lakemart.sources.tables import FACT_COLUMNS, read_input
 FACT_BUCKETS = 64
 FACT_SORT = ["order_ts", "client_id"]
 CODECS = ["none", "default", "snappy", "zstd"]
-# Largest stored size of a dimension that is still broadcast to every task.
-REPLICATE_MAX_BYTES = 256 * 1024 * 1024
+# Largest stored size of a dimension that is still broadcast to every task; in memory it takes several times that.
+REPLICATE_MAX_BYTES = 32 * 1024 * 1024
 
 
 class Warehouse:

@@ -10,6 +10,9 @@ is empty ends with an empty partition, so months that had rows disappear.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,6 +24,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from lakemart.functions.dates import in_year
 from lakemart.plans.reports import REPORT_COLUMNS, monthly_sales, read_top
 from lakemart.session import Workspace
 from lakemart.sources import catalog
@@ -103,9 +107,9 @@ class ReportStore:
         if not todo:
             return []
         staged = f"{self.root}/_staged/v-{_token()}"
-        rows = monthly_sales(fact, client, item).withColumn(
-            "report_year", F.year("report_month")
-        ).where(F.col("report_year").isin(todo))
+        # Ranges of the order time, so that a restart skips the stored years in the scan.
+        missing = functools.reduce(operator.or_, [in_year(F.col("order_ts"), y) for y in todo])
+        rows = monthly_sales(fact.where(missing), client, item).withColumn("report_year", F.year("report_month"))
         # The aggregate's output is already spread over tasks by group key; each
         # task writes a file per year it holds, so no year funnels into one task.
         rows.write.partitionBy("report_year").parquet(staged)

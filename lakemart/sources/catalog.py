@@ -32,10 +32,13 @@ def create_table(
     properties: Mapping[str, str] | None = None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    replace: bool = False,
 ) -> None:
     """Create an external table at ``path`` unless it exists (restartable setup).
 
-    Partition columns go last in the table schema, as Spark requires.
+    Partition columns go last in the table schema, as Spark requires. With
+    ``replace``, a table of that name gives way to the new one. Its files stay
+    where they are, so ``path`` should then be a new folder.
     """
     partition_by = partition_by or []
     parts = [f for f in schema.fields if f.name in partition_by]
@@ -50,6 +53,8 @@ def create_table(
     ddl += " LOCATION :p"
     if properties:
         ddl += " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
+    if replace:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
     spark.sql(ddl, args={"t": table, "p": path})
 
 

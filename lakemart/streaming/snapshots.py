@@ -6,7 +6,8 @@ version's folders for all others (nothing is copied). Replacing the view to
 select from the new version is the single step that publishes the batch, so a
 reader sees the state before or after a batch, never a mix. Each version's
 partition folders are recorded in a small manifest (one row per partition),
-which is how the next commit finds the folders it keeps.
+which is how the next commit finds the folders it keeps. The last few versions
+stay in the catalog for readers that began before a commit; older ones leave it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pyspark.sql.types import IntegralType, StructType
 from lakemart.sources import catalog
 
 
+# Superseded versions that readers may still use.
+KEPT_VERSIONS = 3
+
+
 def _quoted(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
@@ -36,11 +41,12 @@ class SnapshotTable:
     def _manifest_path(self, version: str) -> str:
         return f"{self.root}/manifests/{version}"
 
-    def _current_version(self) -> str | None:
+    def _versions(self) -> list[str]:
+        """The versions in the catalog, the current one first."""
         if not catalog.table_exists(self.spark, self.name):
-            return None
+            return []
         props = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:t)", args={"t": self.name}).collect()
-        return {r.key: r.value for r in props}.get("lakemart.version")
+        return {r.key: r.value for r in props}["lakemart.versions"].split(",")
 
     def _locations(self, version: str) -> dict[str, str]:
         # One row per partition: bounded by the partition count.
@@ -61,8 +67,8 @@ class SnapshotTable:
             for part in f.split("/"):
                 if part.startswith(f"{self.partition_col}="):
                     written.add(part.split("=", 1)[1])
-        current = self._current_version()
-        locations = self._locations(current) if current else {}
+        earlier = self._versions()
+        locations = self._locations(earlier[0]) if earlier else {}
         for value in touched:
             locations.pop(str(value), None)
         for value in written:
@@ -84,11 +90,15 @@ class SnapshotTable:
                 args[f"v{i}"] = typed(value)
                 args[f"p{i}"] = location
             self.spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD {clauses}", args=args)
+        # Only the entries go: later versions share the files.
+        for old in earlier[KEPT_VERSIONS:]:
+            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": f"{self.name}_{old}"})
+        versions = ",".join([version, *earlier[:KEPT_VERSIONS]])
         columns = ", ".join(f"`{f.name}`" for f in schema.fields)
         # The one step that publishes the new state.
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {_quoted(self.name)} "
-            f"TBLPROPERTIES ('lakemart.version' = '{version}') "
+            f"TBLPROPERTIES ('lakemart.versions' = '{versions}') "
             f"AS SELECT {columns} FROM {_quoted(table)}"
         )
 

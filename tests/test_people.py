@@ -99,6 +99,38 @@ def test_serial_ids_continue_and_have_no_gaps(spark):
     assert [n for _, n in got[39:]] == [f"n{i}" for i in range(1, 40)]
 
 
+def test_insert_fills_defaults_and_rejects_taken_keys(spark):
+    ws = Workspace.create(spark, "test-insert")
+    table = P.store_people(spark, ws, people_df(spark))
+    calls = spark.createDataFrame(
+        [
+            call(1, 1, "Other", 20, None),   # stored already
+            call(2, 7, "Gus", 20, None),
+            call(3, 7, "Gus again", 21, None),
+            call(4, None, "Nobody", 22, None),
+        ],
+        CALL_SCHEMA,
+    )
+    left_out = {tuple(r) for r in P.insert_people(spark, ws, table, calls).collect()}
+    assert left_out == {(1, "person_id_duplicate"), (3, "person_id_duplicate"), (4, "person_id_null")}
+    stored = {r.person_id: r for r in spark.table(table).collect()}
+    assert {i: r.full_name for i, r in stored.items()} == {1: "Ann", 2: "Bo", 3: "Cy", 7: "Gus"}
+    assert stored[7].created_at > T0 and stored[1].created_at == T0
+
+
+def test_replacing_a_table_starts_empty(spark):
+    ws = Workspace.create(spark, "test-replace")
+    table = ws.table("t")
+    first = spark.createDataFrame([(1,)], "a int")
+    catalog.create_table(spark, table, first.schema, ws.fresh_path("t"))
+    catalog.append(spark, table, first)
+    catalog.create_table(spark, table, first.schema, ws.fresh_path("t"))
+    assert spark.table(table).count() == 1
+    wider = spark.createDataFrame([], "a int, b string").schema
+    catalog.create_table(spark, table, wider, ws.fresh_path("t"), replace=True)
+    assert spark.table(table).columns == ["a", "b"] and spark.table(table).isEmpty()
+
+
 def test_people_sorted_positions(spark, sf001, duck):
     got = P.people_sorted(spark, sf001).collect()
     assert [r.position for r in got] == list(range(1, len(got) + 1))
