@@ -102,7 +102,10 @@ def passes(policy: str) -> Column:
 
 def without_rejected(docs: DataFrame, policy: str) -> DataFrame:
     """The rows of ``docs``, all columns, that pass the policy."""
-    return ledger(docs).where(passes(policy)).select("document.*")
+    # The row number keeps the filter above the measurements. Pushed below them, it would
+    # repeat their expressions for every use of every measurement.
+    rows = ledger(docs).withColumn("row", F.monotonically_increasing_id())
+    return rows.where(passes(policy) & (F.col("row") >= 0)).select("document.*")
 
 
 def ablation(rows: DataFrame, policy: str) -> DataFrame:
