@@ -70,6 +70,32 @@ def flatten(items: DataFrame) -> DataFrame:
     )
 
 
+def purchases(items: DataFrame, fact: DataFrame) -> DataFrame:
+    """What each profiled customer has bought; a profile without order lines stays.
+
+    A profile belongs to the client whose id, written as a plain number, is its
+    key. Order lines are reduced to one row per client before the join.
+    """
+    clients = (
+        fact.where("client_id IS NOT NULL")
+        .groupBy("client_id")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            F.sum("net_amount").cast("decimal(24,2)").alias("net_total"),
+        )
+        .withColumn(KEY, F.col("client_id").cast("string"))
+    )
+    return items.join(clients, KEY, "left").select(
+        KEY,
+        attr_s(F.col("item"), "customer_name").alias("customer_name"),
+        attr_s(F.col("item"), "city").alias("city"),
+        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
+        F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
+        "net_total",
+    )
+
+
 class ProfileStores:
     """The item stores of one workspace, bucketed by key."""
 
@@ -284,3 +310,8 @@ def profile_signup_window(spark: SparkSession, base: str) -> DataFrame:
     return items.select(KEY, signup.alias("signup_ts")).where(
         in_range(F.col("signup_ts"), *SIGNUP_WINDOW)
     )
+
+
+def profile_sales(spark: SparkSession, base: str) -> DataFrame:
+    """The profile store combined with the order lines: what each profiled customer has bought."""
+    return purchases(_stores(spark, base).store(), read_input(spark, base, "order_lines"))

@@ -173,6 +173,32 @@ def frequent_customers(renters: DataFrame, rentals: DataFrame, minimum: int = 20
     )
 
 
+def payment_gaps(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Rentals and payments that do not agree, one row each, with the kind of gap in ``issue``.
+
+    ``unpaid_rental``: no payment names the rental. ``payment_without_rental``: the
+    payment names none, or an unknown one. ``customer_differs``: the rental
+    belongs to another customer, or to none.
+    """
+    details = ["rental_id", "payment_id", "customer_id", "amount"]
+    unnamed = payments.where("rental_id IS NULL").select(F.lit("payment_without_rental").alias("issue"), *details)
+    known = rentals.select("rental_id", F.col("customer_id").alias("renter"), F.lit(True).alias("known"))
+    issue = F.when(F.col("known").isNull(), "payment_without_rental").when(
+        ~F.col("renter").eqNullSafe(F.col("customer_id")), "customer_differs"
+    )
+    named = payments.where("rental_id IS NOT NULL").join(known, "rental_id", "left")
+    judged = named.select(issue.alias("issue"), *details).where("issue IS NOT NULL")
+    paid = payments.where("rental_id IS NOT NULL").select("rental_id").distinct()
+    unpaid = rentals.join(paid, "rental_id", "left_anti").select(
+        F.lit("unpaid_rental").alias("issue"),
+        "rental_id",
+        F.lit(None).cast("bigint").alias("payment_id"),
+        "customer_id",
+        F.lit(None).cast("decimal(14,2)").alias("amount"),
+    )
+    return unnamed.unionByName(judged).unionByName(unpaid)
+
+
 # Jobs over the input tables under ``base``.
 
 
@@ -220,6 +246,11 @@ def shop_frequent_customers(spark: SparkSession, base: str) -> DataFrame:
     return frequent_customers(read_input(spark, base, "renters"), read_input(spark, base, "rentals"))
 
 
+def shop_payment_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Unpaid rentals, payments without a rental, and payments by another customer."""
+    return payment_gaps(read_input(spark, base, "rentals"), read_input(spark, base, "payments"))
+
+
 # SQL in the DuckDB dialect, over views named after the input tables, that
 # states what the jobs above return.
 
@@ -285,3 +316,14 @@ WHERE f.order_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
   AND f.order_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00'
 GROUP BY 1, 2, 3
 """
+
+SHOP_PAYMENT_GAPS_SQL = """
+SELECT 'unpaid_rental' AS issue, rental_id, NULL AS payment_id, customer_id, NULL AS amount
+FROM rentals r
+WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.rental_id = r.rental_id)
+UNION ALL
+SELECT CASE WHEN r.rental_id IS NULL THEN 'payment_without_rental' ELSE 'customer_differs' END,
+       p.rental_id, p.payment_id, p.customer_id, p.amount
+FROM payments p LEFT JOIN rentals r ON p.rental_id = r.rental_id
+WHERE r.rental_id IS NULL OR r.customer_id IS DISTINCT FROM p.customer_id
+"""
