@@ -12,6 +12,9 @@
 5. The rest are confirmed on their full shingle sets. Confirmed links form
    components. Steps 3 to 5 are repeated with other pairs in the buckets whose
    members are still in different components.
+6. Where a bucket of more than three classes still holds several components, not
+   all its pairs were compared. A prefix-filter join over the shingles of these
+   classes finds every link between their components that is left.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.llm.batches import map_slices
@@ -89,15 +92,20 @@ def sketch(docs: DataFrame, shingle: int) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), make, schema)
 
 
+def bucket_keys(classes: DataFrame) -> DataFrame:
+    """``id``, ``component`` and ``key`` of every bucket that a class is in, one per band."""
+    return classes.select("id", "component", F.posexplode("bands").alias("band", "value")).select(
+        "id", "component", F.xxhash64("band", "value").alias("key")
+    )
+
+
 def candidate_pairs(classes: DataFrame, again: bool = False) -> DataFrame:
     """Pairs of classes (``a`` > ``b``) that share a bucket but no ``component`` yet.
 
     Each member is paired with two others: the bucket's first and last or, ``again``, two
     that differ from bucket to bucket. Buckets of a single component have nothing to add.
     """
-    keys = classes.select("id", "component", F.posexplode("bands").alias("band", "value")).select(
-        "id", "component", F.xxhash64("band", "value").alias("key")
-    )
+    keys = bucket_keys(classes)
     order = F.xxhash64("id", "key") if again else F.col("id")
     member = F.struct("id", "component")
     hubs = keys.groupBy("key").agg(
@@ -111,8 +119,50 @@ def candidate_pairs(classes: DataFrame, again: bool = False) -> DataFrame:
     return met.select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
 
 
-def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
-    """The pairs whose shingle sets have a similarity of at least ``threshold`` per cent."""
+def overlapping_pairs(classes: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
+    """All pairs (``a`` > ``b``) of different components that may reach ``threshold``, from buckets not fully compared.
+
+    Shingles are put in one order, rarest first. The first one that two sets share leaves
+    each set a rest, and the shorter rest bounds what they have in common. Only shingles
+    found in several components count, since no other can be shared by such a pair.
+    """
+    keys = bucket_keys(classes)
+    mixed = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("greatest"))
+    mixed = stored(mixed.where("n > 3 AND least < greatest").select("key"), "mixed-buckets")
+    members = stored(keys.join(mixed, "key", "left_semi").select("id", "component").distinct(), "mixed-members")
+
+    def make():
+        def apply(cols):
+            return {"id": cols["id"], "component": cols["component"], "shingles": [s.view(np.int64) for s in shingle_sets(cols["text"].to_pylist(), shingle)]}
+
+        return apply
+
+    texts = members.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+    sets = stored(map_slices(texts, make, "id long, component long, shingles array<long>"), "mixed-sets")
+    each = sets.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("found"), F.min("component").alias("least"), F.max("component").alias("greatest"))
+    shared = stored(shared.where("least < greatest").select("shingle", "found"), "shared-shingles")
+    rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("found"), F.desc("shingle")))
+    # The largest set that this one can still be similar to if they share nothing before this shingle.
+    reach = F.expr(f"({100 + threshold}L * rest - {threshold}L * n) / {threshold}")
+    prefixes = each.join(shared, "shingle").withColumn("rest", rest).where(f"100L * rest >= {threshold}L * n")
+    prefixes = stored(prefixes.select("id", "component", "n", "shingle", reach.alias("reach")), "prefixes")
+    # The smaller set of a pair reaches beyond its own size; a larger one must reach the least of these.
+    smaller = prefixes.where("reach >= n")
+    least = stored(smaller.groupBy("shingle").agg(F.min("n").alias("least")), "least-sizes")
+    larger = prefixes.join(least, "shingle").where("reach >= least")
+    x, y = larger.alias("x"), smaller.alias("y")
+    fits = "x.shingle = y.shingle AND x.component <> y.component AND x.n >= y.n AND x.reach >= y.n AND y.reach >= x.n"
+    met = x.join(y, F.expr(fits))
+    return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+
+
+def _side(df: DataFrame, key: str, **columns: str) -> DataFrame:
+    return df.select(F.col("id").alias(key), *[F.col(c).alias(n) for n, c in columns.items()])
+
+
+def likely_pairs(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
+    """The pairs whose sketches and set sizes allow a similarity of ``threshold`` per cent."""
 
     def compare():
         def apply(cols):
@@ -126,6 +176,16 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shing
 
         return apply
 
+    size = f"100 * least(n_a, n_b) >= {int(threshold)} * greatest(n_a, n_b)"
+    sketched = pairs.join(_side(classes, "a", bands_a="bands", n_a="n_shingles"), "a").join(
+        _side(classes, "b", bands_b="bands", n_b="n_shingles"), "b"
+    )
+    return map_slices(sketched.where(size), compare, "a long, b long")
+
+
+def confirmed_links(pairs: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
+    """The pairs whose shingle sets have a similarity of at least ``threshold`` per cent."""
+
     def confirm():
         known: dict[int, np.ndarray] = {}
 
@@ -148,16 +208,8 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shing
 
         return apply
 
-    def side(df, key, **columns):
-        return df.select(F.col("id").alias(key), *[F.col(c).alias(n) for n, c in columns.items()])
-
-    size = f"100 * least(n_a, n_b) >= {int(threshold)} * greatest(n_a, n_b)"
-    sketched = pairs.join(side(classes, "a", bands_a="bands", n_a="n_shingles"), "a").join(
-        side(classes, "b", bands_b="bands", n_b="n_shingles"), "b"
-    )
-    likely = stored(map_slices(sketched.where(size), compare, "a long, b long"), "likely-pairs")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    read = likely.join(side(texts, "a", text_a="text"), "a").join(side(texts, "b", text_b="text"), "b")
+    read = stored(pairs, "pairs").join(_side(texts, "a", text_a="text"), "a").join(_side(texts, "b", text_b="text"), "b")
     return map_slices(read, confirm, "a long, b long", rows=128)
 
 
@@ -179,13 +231,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = THRESHOL
         "classes",
     )
     alone = classes.withColumn("component", F.col("id"))
-    links = stored(confirmed_links(candidate_pairs(alone), classes, docs, shingle, threshold), "links")
+    links = stored(confirmed_links(likely_pairs(candidate_pairs(alone), classes, threshold), docs, shingle, threshold), "links")
     groups = stored(components(links), "groups")
+
+    def grouped_classes():
+        return classes.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+
     # Two members may have met only beside a third that is like neither: look again where groups still differ.
-    grouped = classes.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
-    more = stored(confirmed_links(candidate_pairs(grouped, again=True), classes, docs, shingle, threshold), "links")
+    again = likely_pairs(candidate_pairs(grouped_classes(), again=True), classes, threshold)
+    more = stored(confirmed_links(again, docs, shingle, threshold), "links")
+    if not more.isEmpty():
+        groups = stored(components(groups.unionAll(more).toDF("a", "b")), "groups")
+    left = overlapping_pairs(grouped_classes(), docs, shingle, threshold)
+    more = stored(confirmed_links(left, docs, shingle, threshold), "links")
     if not more.isEmpty():
-        groups = components(links.unionAll(more))
+        groups = components(groups.unionAll(more).toDF("a", "b"))
     roots = classes.select("set_key", "id").join(groups, F.col("id") == F.col("node"), "left")
     roots = roots.select("set_key", F.coalesce("component", "id").alias("component_id"))
     grouped = sketched.select("doc_id", "n_shingles", "set_key").join(stored(roots, "roots"), "set_key", "left")

@@ -54,6 +54,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_dedup.near_duplicates(frame(spark, []).limit(0)).collect() == []
 
 
+def test_near_duplicates_within_a_passage_shared_by_very_many(spark):
+    passage = [f"p{i}" for i in range(103)]
+    # Those with 10 words of their own are alike (100 of 124 shingles), the others are not (100 of 132 or less).
+    texts = [" ".join(passage + [f"d{n}w{i}" for i in range(12 if n in (700, 800) else 20)]) for n in range(1500)]
+    rows = near_dedup.near_duplicates(frame(spark, texts), shingle=4).where("NOT kept").collect()
+    assert [(r.doc_id, r.component_id) for r in rows] == [(800, 700)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 130)] + [(5, i) for i in range(6, 40)] + [(7, 7), (3, None), (2, 200), (200, 2)]
     found = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
