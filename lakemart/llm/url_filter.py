@@ -44,8 +44,8 @@ SITE_RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
-# Hosts blocked where no site rule applies; all other URLs are allowed.
-BLOCKED_GLOBS = ("*spam*/**", "*pills*/**", "*casino*/**")
+# Hosts blocked where no site rule applies, with or without a path; all other URLs are allowed.
+BLOCKED_GLOBS = ("*spam**", "*pills**", "*casino**")
 
 
 class GlobAutomaton:

@@ -46,6 +46,8 @@ def test_url_rules(spark):
         "ftp://x.com/fr/#y": ("com/fr/", "allow"), "http://telecom/fr/": (None, "allow"), "x.com/de/": (None, "allow"),
         "http://com/de/": ("com/de/", "block"), "http://spam-farm.net/a": (None, "block"), "": (None, "allow"), None: (None, "allow"),
         "http://y.com/" + "é" * 5000: (None, "allow"), "http://notexample.org/es/": ("org/", "allow"),
+        "http://cheap-pills.example.net": (None, "block"), "http://cheap-pills.example.net?x=1": (None, "block"),
+        "http://cheap-pills.example.net/": (None, "block"), "http://x.net/pills/": (None, "allow"), "http://x.net?pills": (None, "allow"),
     }
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
     got = [(r.rule, r.verdict) for r in url_filter.judge_urls(pages).orderBy("page_id").collect()]
