@@ -6,10 +6,10 @@ ROLLUP then sums them over successively shorter beginnings, which gives the
 count of every shorter phrase as well, since each occurrence of a phrase is
 the beginning of exactly one window.
 
-Most windows hold a pair of words that is too rare for any wanted phrase. So
-pairs are first counted in a fixed number of buckets, and a window ends before
-the first pair whose bucket is below the wanted count. A bucket counts at least
-what each of its pairs does, so no wanted phrase is ever cut.
+Most windows hold a word or a pair of words that is too rare for any wanted
+phrase. So words and pairs are first counted in a fixed number of buckets, and a
+window ends before the first one whose bucket is below the wanted count. A
+bucket counts at least what each of its members does, so no wanted phrase is ever cut.
 """
 
 from __future__ import annotations
@@ -33,11 +33,13 @@ COVERED_PERCENT = 100
 TOP_PHRASES = 2000
 NO_LANGUAGE = "und"
 
-# Pairs of words are counted in 2**27 buckets; one bit for each makes 16 MB.
+# Words and pairs of words are counted in 2**27 buckets; one bit for each makes 16 MB.
 BUCKET_BITS = 27
 # What Spark's bitmap functions hold in one value.
 BITMAP_BITS = 32_768
 CACHED_WORDS = 1_000_000
+# Odd multipliers that spread hashes over the buckets.
+FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 BREAK = b"."
@@ -66,21 +68,23 @@ def _words(cols: dict[str, pa.Array]) -> tuple[list[bytes], np.ndarray]:
     return words, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _pair_buckets(hashes: _Hashes, words: list[bytes], salt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word but the last: the bucket of it and its successor, and whether both are words."""
+def _buckets(hashes: _Hashes, words: list[bytes], salt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket of each word, the bucket of it and its successor, and which entries are words."""
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    within = h != np.uint64(hashes[BREAK])
-    pair = (h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:] + salt[:-1]) * np.uint64(0xBF58476D1CE4E5B9)
-    pair ^= pair >> np.uint64(32)
-    return (pair * np.uint64(0x94D049BB133111EB)) >> np.uint64(64 - BUCKET_BITS), within[:-1] & within[1:]
+    return _bucket(h + salt), _bucket(h[:-1] * FACTORS[0] + h[1:] + salt[:-1]), h != np.uint64(hashes[BREAK])
+
+
+def _bucket(h: np.ndarray) -> np.ndarray:
+    h = h * FACTORS[1]
+    return ((h ^ (h >> np.uint64(32))) * FACTORS[2]) >> np.uint64(64 - BUCKET_BITS)
 
 
 def _salts(langs: list[str]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(lang) for lang in langs], np.uint64)
 
 
-def common_pairs(texts: DataFrame, min_count: int) -> bytes:
-    """A bit per bucket: whether its pairs of words occur ``min_count`` times together.
+def common_buckets(texts: DataFrame, min_count: int) -> bytes:
+    """A bit per bucket: whether its words and pairs of words occur ``min_count`` times together.
 
     The size is fixed by ``BUCKET_BITS``, however large the input.
     """
@@ -90,8 +94,9 @@ def common_pairs(texts: DataFrame, min_count: int) -> bytes:
 
         def apply(cols):
             words, text = _words(cols)
-            bucket, both = _pair_buckets(hashes, words, _salts(cols["lang"].to_pylist())[text])
-            buckets, counts = np.unique(bucket[both], return_counts=True)
+            single, pair, word = _buckets(hashes, words, _salts(cols["lang"].to_pylist())[text])
+            found = np.concatenate([single[word], pair[word[:-1] & word[1:]]])
+            buckets, counts = np.unique(found, return_counts=True)
             return {"bucket": buckets.astype(np.int64), "n": counts}
 
         return apply
@@ -109,32 +114,35 @@ def common_pairs(texts: DataFrame, min_count: int) -> bytes:
     return bits.tobytes()
 
 
-def phrase_windows(texts: DataFrame, pairs: bytes) -> DataFrame:
-    """Counts ``n`` of the windows ``w1`` to ``w5`` per ``lang``; missing words are null.
+def _is_set(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def phrase_windows(texts: DataFrame, buckets: bytes) -> DataFrame:
+    """Counts ``n`` of the windows ``w1`` to ``w5`` per ``lang``; missing and rare words are null.
 
     A slice's equal windows are one row; equal windows of different slices are still apart.
     """
 
     def make():
-        hashes, common = _Hashes(), np.frombuffer(pairs, np.uint8)
+        hashes, common = _Hashes(), np.frombuffer(buckets, np.uint8)
 
         def apply(cols):
             words, text = _words(cols)
             langs = cols["lang"].to_pylist()
-            bucket, both = _pair_buckets(hashes, words, _salts(langs)[text])
-            bit = common[bucket >> np.uint64(3)] >> (bucket & np.uint64(7)).astype(np.uint8) & 1
-            joined = np.append(both & (bit == 1), np.zeros(LONGEST, bool))
+            single, pair, word = _buckets(hashes, words, _salts(langs)[text])
+            often = word & _is_set(common, single)
+            joined = np.append(often[:-1] & often[1:] & _is_set(common, pair), np.zeros(LONGEST, bool))
             all_words = np.array([*words, *[None] * LONGEST], object)
-            reach, columns = np.ones(len(words), bool), [all_words[: len(words)]]
+            reach, columns = often, [np.where(often, all_words[: len(words)], None)]
             for i in range(1, LONGEST):
                 reach = reach & joined[i - 1 : i - 1 + len(words)]
                 columns.append(np.where(reach, all_words[i : i + len(words)], None))
-            lang = np.array(langs, object)[text] if langs else text
-            counts = Counter(zip(lang.tolist(), *[c.tolist() for c in columns], strict=True))
-            rows = [(window, n) for window, n in counts.items() if window[1] != BREAK]
-            parts = list(zip(*[window for window, _ in rows], strict=True)) or [[]] * (LONGEST + 1)
+            lang = np.array(langs, object)[text]
+            counts = Counter(zip(lang[word].tolist(), *[c[word].tolist() for c in columns], strict=True))
+            parts = list(zip(*counts, strict=True)) or [[]] * (LONGEST + 1)
             found = {name: pa.array(part, pa.string()) for name, part in zip(["lang", *WORDS], parts, strict=True)}
-            return found | {"n": [n for _, n in rows]}
+            return found | {"n": list(counts.values())}
 
         return apply
 
@@ -148,7 +156,7 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     ``phrase`` (joined by spaces), ``f`` and, as the row without words, the number
     of all words of the language.
     """
-    windows = phrase_windows(texts, common_pairs(texts, min_count))
+    windows = phrase_windows(texts, common_buckets(texts, min_count))
     counted = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     sums = counted.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.bit_count(F.grouping_id()).alias("summed"))
     words = F.array_compact(F.array(*WORDS))
