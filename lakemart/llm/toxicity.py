@@ -1,8 +1,9 @@
 """Toxicity scores from abusive terms, their misspellings and their context.
 
 The lexicon is learned from labelled documents: beginnings of words that are
-far more common in toxic texts than in others, the shortest that qualify. They
-form a trie. A word is looked up by running the Levenshtein automaton for one
+far more common in toxic texts than in others, the shortest that qualify. A
+term is counted once for all places with the same words beside it, so copies of a
+text don't make its words look common. The terms form a trie. A word is looked up by running the Levenshtein automaton for one
 error over the trie, so a misspelled term is found without comparing the word
 with every term. Each hit is judged by the words around it: inside quotation
 marks or next to a verb of reporting it counts as a quotation. A logistic model
@@ -11,9 +12,9 @@ turns the numbers of direct, misspelled and quoted terms into a score.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import regex
@@ -27,9 +28,7 @@ from lakemart.llm.storage import stored
 from lakemart.sources.tables import read_input
 
 SHORTEST_TERM, LONGEST_TERM = 4, 16
-MAX_TERMS = 5_000
-# A term occurs in this many toxic training texts and in a hundredth of them at least, and this many
-# times as often as in others.
+# A term occurs in this many places of toxic training texts, and this many times as often as in others.
 MIN_TOXIC = 4
 MIN_ODDS = 30
 WINDOW = 4
@@ -59,12 +58,15 @@ class Lexicon:
         self.known: dict[str, int] = {}
 
     def errors(self, word: str) -> int:
-        """Spelling errors (0 or 1) between a term and the word's beginning, 2 if no term is near."""
+        """Spelling errors (0 or 1) between a term and the word's beginning, 2 if no term is near.
+
+        Punctuation around the word does not count.
+        """
         found = self.known.get(word)
         if found is None:
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()
-            self.known[word] = found = self._search(word)
+            self.known[word] = found = self._search(plain(word))
         return found
 
     def _search(self, word: str) -> int:
@@ -113,39 +115,44 @@ class Lexicon:
 
 
 def learn_terms(texts: DataFrame) -> list[str]:
-    """The lexicon from ``text`` and ``label``: at most ``MAX_TERMS`` beginnings of words.
+    """The lexicon from ``text`` and ``label``: all beginnings of words that tell toxic texts apart.
 
     Beginnings are counted in the toxic texts first; only those found often
     enough there are counted in the others.
     """
 
-    def count(wanted: frozenset[str] | None):
+    def places(wanted: frozenset[str] | None):
+        heads = wanted and {t[:SHORTEST_TERM] for t in wanted}
+
         def make():
             def apply(cols):
-                totals: Counter[str] = Counter()
+                found: set[tuple[str, int]] = set()
                 for text in cols["text"].to_pylist():
-                    words = {plain(w) for w in (text or "").lower().split()}
-                    parts = {w[:n] for w in words for n in range(SHORTEST_TERM, min(len(w), LONGEST_TERM) + 1)}
-                    totals.update(parts if wanted is None else parts & wanted)
-                return {"term": list(totals), "n": list(totals.values())}
+                    words = [plain(w) for w in (text or "").lower().split()]
+                    for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
+                        if len(word) < SHORTEST_TERM or (wanted is not None and word[:SHORTEST_TERM] not in heads):
+                            continue
+                        near = crc32(f"{before} {after}".encode("utf-8", "replace"))
+                        for n in range(SHORTEST_TERM, min(len(word), LONGEST_TERM) + 1):
+                            if wanted is None or word[:n] in wanted:
+                                found.add((word[:n], near))
+                return {"term": [t for t, _ in found], "near": [c for _, c in found]}
 
             return apply
 
         return make
 
     def totals(label: int, wanted: frozenset[str] | None) -> DataFrame:
-        counted = map_slices(texts.where(F.col("label") == label).select("text"), count(wanted), "term string, n long")
-        return counted.groupBy("term").agg(F.sum("n").alias("n"))
+        found = map_slices(texts.where(F.col("label") == label).select("text"), places(wanted), "term string, near long")
+        return found.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
     sizes = {r.label: r.n for r in texts.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rare = max(MIN_TOXIC, sizes.get(1, 0) // 100)
-    common = totals(1, None).where(F.col("n") >= rare).orderBy(F.desc("n"), "term").limit(20 * MAX_TERMS)
-    toxic = {r.term: r.n for r in common.collect()}
+    # Both tables come from the bounded number of training texts.
+    toxic = {r.term: r.n for r in totals(1, None).where(F.col("n") >= MIN_TOXIC).collect()}
     clean = {r.term: r.n for r in totals(0, frozenset(toxic)).collect()}
     scale = max(sizes.get(0, 0), 1) / max(sizes.get(1, 0), 1)
     telling = {t for t, n in toxic.items() if n * scale >= MIN_ODDS * (clean.get(t, 0) + 0.5)}
-    shortest = [t for t in telling if not any(t[:i] in telling for i in range(SHORTEST_TERM, len(t)))]
-    return sorted(shortest, key=lambda t: (-toxic[t], t))[:MAX_TERMS]
+    return sorted(t for t in telling if not any(t[:i] in telling for i in range(SHORTEST_TERM, len(t))))
 
 
 class ToxicityModel(NamedTuple):
