@@ -1,10 +1,9 @@
 """Keyed item stores changed batch by batch.
 
-All stores live in one table with one row per store and key, bucketed by key.
-A batch of write requests is reduced to the last entry per key, merged with
-the table and switched in as its next state in one catalog step, so a batch
-that fails leaves every store as it was and applying one twice changes
-nothing.
+All stores live in one table with one row per store and key. A batch of write
+requests is reduced to the last entry per key and added to the table's log of
+changes in one catalog step. So it costs as much as the batch holds, one that fails
+leaves every store as it was, and applying one twice changes nothing.
 """
 
 from __future__ import annotations
@@ -13,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.session import Workspace
-from lakemart.sources import catalog
+from lakemart.sources.change_log import DELETED, ChangeLog
 from lakemart.sources.items import KEY, write_entries
 
 STORE_KEY = ["table_name", KEY]
+ORDER = ["request_id", "position"]
 COLUMNS = [*STORE_KEY, "item", "request_id"]
 
 
@@ -26,12 +26,15 @@ class ItemStores:
     def __init__(self, spark: SparkSession, ws: Workspace, buckets: int = 16):
         self.spark = spark
         self.ws = ws
-        self.buckets = buckets
-        self.name = ws.table("item_stores")
+        self.items = ChangeLog(spark, ws.table("item_stores"), ws.fresh_path("items"), STORE_KEY, ORDER, buckets)
 
     def table(self) -> DataFrame:
         """``table_name``, ``customer_id``, ``item`` and the ``request_id`` whose put wrote it."""
-        return self.spark.table(self.name)
+        return self.items.table().select(*COLUMNS)
+
+    def merge(self) -> None:
+        """Fold the batches applied so far into one, to keep reads fast after very many of them."""
+        self.items.merge()
 
     def apply(self, requests: DataFrame) -> DataFrame:
         """Apply one batch of whole batch-write requests; returns the entries and requests refused.
@@ -49,15 +52,9 @@ class ItemStores:
         rejects = self.ws.fresh_path("rejects")
         no_key.unionByName(unreadable).write.parquet(rejects)
 
-        last = F.max_by(F.struct("kind", "item", "request_id"), F.struct("request_id", "position")).alias("last")
-        changes = entries.where(usable).groupBy(*STORE_KEY).agg(last)
-        puts = changes.where("last.kind = 'put'").select(*STORE_KEY, "last.item", "last.request_id")
-        if catalog.table_exists(self.spark, self.name):
-            kept = self.table().join(changes.select(*STORE_KEY), STORE_KEY, "left_anti")
-            next_state = kept.select(*COLUMNS).unionByName(puts.select(*COLUMNS))
-            next_state = next_state.repartition(self.buckets, KEY)
-            catalog.replace_table_state(self.spark, self.name, next_state, self.ws.fresh_path("items"))
-        else:
-            writer = puts.repartition(self.buckets, KEY).write.option("path", self.ws.fresh_path("items"))
-            writer.bucketBy(self.buckets, KEY).sortBy(KEY).saveAsTable(self.name)
+        last = F.max_by(F.struct("kind", "item", *ORDER), F.struct(*ORDER)).alias("last")
+        changes = entries.where(usable).groupBy(*STORE_KEY).agg(last).select(*STORE_KEY, "last.*")
+        rows = changes.select(*COLUMNS, "position", (F.col("kind") != "put").alias(DELETED))
+        self.items.create(rows.drop(DELETED).schema)
+        self.items.append(rows.repartition(self.items.buckets, KEY))
         return self.spark.read.parquet(rejects)

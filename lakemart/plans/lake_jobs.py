@@ -3,7 +3,9 @@ query and reconcile the exported copy; check landed customer files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -27,13 +29,19 @@ from lakemart.sources.landing import (
     headers,
     infer_types,
     inventory,
-    land_lines,
+    store_headers,
+    table_of,
     under,
 )
 from lakemart.sources.tables import read_input
 
 CUSTOMER_FOLDER = "bl_dm/dim_customers"
 
+CUSTOMER_COLUMNS = ["customer_id", "customer_name", "country", "segment", "email"]
+
+# Where a crawled table's row came from.
+FILE_COLUMN, LINE_COLUMN = "_file_path", "_line_no"
+
 # The columns and types a landed customer file is expected to have.
 EXPECTED_CUSTOMER_COLUMNS = [
     ("customer_id", "BIGINT"),
@@ -43,13 +51,23 @@ EXPECTED_CUSTOMER_COLUMNS = [
 ]
 
 
-def register_crawled(spark: SparkSession, database: str, root: str, schema_rows: list) -> list[str]:
+def text_table(table: str) -> str:
+    """The catalog table that holds a crawled table's fields as text."""
+    return f"{table}__text"
+
+
+def register_crawled(
+    spark: SparkSession, database: str, root: str, lines: DataFrame, schema_rows: list, first_lines: DataFrame | None = None
+) -> list[str]:
     """Register one catalog table per crawled folder with the inferred columns.
 
-    Only the first part of a landed file starts with its header, so Spark's
-    header option would take a data row from every other part. Each folder is
-    therefore exposed as text columns, and the table is a view over them that
-    leaves out the header lines and converts the types.
+    ``schema_rows`` are those of ``crawl``. A field belongs to the column that its own
+    file's header names at that place, so files may order their columns differently, lack
+    some or have more. The fields are stored below ``root`` as text, with their file and line
+    number (``text_table``, null for an empty field); the table itself is a view over them
+    with converted types, null where a value doesn't convert. Lines with another number of
+    fields than their header are left out. Names that differ only in case can't share a
+    table, so a later one takes its position as a suffix.
     """
     tables: dict[str, list] = {}
     for row in schema_rows:
@@ -57,47 +75,90 @@ def register_crawled(spark: SparkSession, database: str, root: str, schema_rows:
     names = []
     for table, cols in sorted(tables.items()):
         cols = sorted(cols, key=lambda r: r.position)
-        name, text = f"{database}.{table}", f"{database}.{table}__text"
-        catalog.create_table(
-            spark,
-            text,
-            StructType([StructField(c.column_name, StringType()) for c in cols]),
-            f"{root.rstrip('/')}/{cols[0].folder}",
-            fmt="csv",
-            options={"header": "false", "escape": '\\"', "recursiveFileLookup": "true"},
-        )
-        columns = [(_quoted(c.column_name), c.column_name.replace("\\", "\\\\").replace("'", "\\'"), c.data_type) for c in cols]
-        is_header = " AND ".join(f"coalesce({q} = '{text_name}', true)" for q, text_name, _ in columns)
-        filled = f"coalesce({', '.join(q for q, _, _ in columns)}) IS NOT NULL" if columns else "true"
-        values = ", ".join(f"try_cast({q} AS {kind}) AS {q}" for q, _, kind in columns)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, name.split('.')))} AS "
-            f"SELECT {values} FROM {'.'.join(map(_quoted, text.split('.')))} WHERE {filled} AND NOT ({is_header})"
+        folders = sorted({f for c in cols for f in c.folders})
+        here = reduce(Column.__or__, [under(F.col("file_path"), f) for f in folders])
+        mine = lines.where(here & (table_of(F.col("file_path")) == table))
+        rows = data_lines(mine, first_lines).where(F.col("n_fields") == F.size("header_fields"))
+        columns = _distinct_names([c.column_name for c in cols])
+        cells = [
+            F.nullif(F.get("fields", F.array_position("header_fields", c.column_name).cast("int") - 1), F.lit("")).alias(name)
+            for c, name in zip(cols, columns, strict=True)
+        ]
+        place = [F.col("file_path").alias(FILE_COLUMN), F.col("line_no").cast("int").alias(LINE_COLUMN)]
+        stored = rows.select(*place, *cells)
+        path, name = f"{root.rstrip('/')}/{table}", f"{database}.{table}"
+        stored.write.mode("errorifexists").parquet(path)
+        catalog.create_table(spark, text_table(name), stored.schema, path)
+        values = ", ".join(
+            f"try_cast({catalog.quoted(n)} AS {c.data_type}) AS {catalog.quoted(n)}" for c, n in zip(cols, columns, strict=True)
         )
+        view, text = ('.'.join(map(catalog.quoted, n.split("."))) for n in (name, text_table(name)))
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {values} FROM {text}")
         names.append(name)
     return names
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _distinct_names(names: list[str]) -> list[str]:
+    """The names, those taken before in any case with their position added."""
+    taken, result = {FILE_COLUMN, LINE_COLUMN}, []
+    for position, name in enumerate(names, 1):
+        chosen = name or f"column_{position}"
+        while chosen.lower() in taken:
+            chosen = f"{chosen}_{position}"
+        taken.add(chosen.lower())
+        result.append(chosen)
+    return result
+
+
+def crawl_landed(spark: SparkSession, ws: Workspace, lines: DataFrame) -> list:
+    """Infer and register one table per folder of landed files; returns the rows of ``crawl``.
+
+    The rows, one per table column, are bounded by the width of the tables.
+    """
+    first_lines = store_headers(headers(lines), ws.fresh_path("headers"))
+    found = crawl(lines, first_lines).collect()
+    register_crawled(spark, ws.database, ws.fresh_path("crawled"), lines, found, first_lines)
+    return found
 
 
-def schema_drift(lines: DataFrame, folder: str, expected: list[tuple[str, str]]) -> DataFrame:
+def landed_customers(spark: SparkSession, ws: Workspace, lines: DataFrame) -> DataFrame:
+    """The landed customer files as one table: file, line number and five columns as text.
+
+    A column that no file has is null everywhere.
+    """
+    mine = lines.where(under(F.col("file_path"), CUSTOMER_FOLDER))
+    found = crawl_landed(spark, ws, mine)
+    if not found:
+        return spark.createDataFrame([], f"file_path string, line_no int, {', '.join(c + ' string' for c in CUSTOMER_COLUMNS)}")
+    parts = []
+    for table in sorted({r.table_name for r in found}):
+        cols = [r.column_name for r in sorted(found, key=lambda r: r.position) if r.table_name == table]
+        names = dict(zip(cols, _distinct_names(cols), strict=True))
+        columns = [(F.col(catalog.quoted(names[c])) if c in names else F.lit(None).cast("string")).alias(c) for c in CUSTOMER_COLUMNS]
+        rows = spark.table(text_table(ws.table(table)))
+        parts.append(rows.select(F.col(FILE_COLUMN).alias("file_path"), F.col(LINE_COLUMN).alias("line_no"), *columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def schema_drift(
+    lines: DataFrame, folder: str, expected: list[tuple[str, str]], first_lines: DataFrame | None = None
+) -> DataFrame:
     """Added, missing and retyped columns per landed file below ``folder``.
 
     A file's header is its first line; a present column's type is inferred
     from that file alone. Files matching ``expected`` exactly have no rows.
     """
     mine = lines.where(under(F.col("file_path"), folder))
-    landed = header_columns(mine).select("file_path", "column_name")
-    types = infer_types(column_values(mine), ["file_path", "column_name"])
+    mine_first = (headers(lines) if first_lines is None else first_lines).where(under(F.col("file_path"), folder))
+    landed = header_columns(mine_first).select("file_path", "column_name")
+    types = infer_types(column_values(mine, first_lines), ["file_path", "column_name"])
     landed = landed.join(types, ["file_path", "column_name"], "left").select(
         "file_path",
         "column_name",
         F.coalesce(F.col("data_type"), F.lit("STRING")).alias("landed_type"),
     )
     wanted = F.array(*[F.struct(F.lit(c).alias("c"), F.lit(t).alias("t")) for c, t in expected])
-    expect = headers(mine).select("file_path", F.explode(wanted).alias("e")).select(
+    expect = mine_first.select("file_path", F.explode(wanted).alias("e")).select(
         "file_path", F.col("e.c").alias("column_name"), F.col("e.t").alias("expected_type")
     )
     both = landed.join(expect, ["file_path", "column_name"], "full_outer")
@@ -111,10 +172,12 @@ def schema_drift(lines: DataFrame, folder: str, expected: list[tuple[str, str]])
     ).where(F.col("change").isNotNull())
 
 
-def count_by_country(lines: DataFrame, folder: str = CUSTOMER_FOLDER, n: int = 50) -> DataFrame:
+def count_by_country(
+    lines: DataFrame, folder: str = CUSTOMER_FOLDER, n: int = 50, first_lines: DataFrame | None = None
+) -> DataFrame:
     """Landed customers per country (the field under the header name ``country``),
     largest first, at most ``n`` countries."""
-    rows = data_lines(lines.where(under(F.col("file_path"), folder)))
+    rows = data_lines(lines.where(under(F.col("file_path"), folder)), first_lines)
     rows = rows.where(F.col("n_fields") == F.size("header_fields"))
     position = F.array_position(F.col("header_fields"), "country")
     country = F.nullif(F.get(F.col("fields"), position - 1), F.lit(""))
@@ -182,31 +245,35 @@ def lake_file_inventory(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lake_crawl_schema(spark: SparkSession, base: str) -> DataFrame:
-    """Land the CSV files, infer one table per folder and register it in the catalog."""
-    lines = read_input(spark, base, "csv_landing")
-    ws = Workspace.create(spark, "crawl")
-    root = ws.path("lake")
-    land_lines(lines, root)
-    # The crawled schema has one row per table column: small, bounded by the
-    # width of the landed tables, not by their rows.
-    found = crawl(lines).collect()
-    register_crawled(spark, ws.database, root, found)
+    """Infer one table per folder of landed CSV files and register it in the catalog."""
+    found = crawl_landed(spark, Workspace.create(spark, "crawl"), read_input(spark, base, "csv_landing"))
     return spark.createDataFrame(
         [(r.table_name, r.column_name, r.position, r.data_type) for r in found],
         "table_name string, column_name string, position int, data_type string",
     )
 
 
+def lake_customers(spark: SparkSession, base: str) -> DataFrame:
+    """The landed customer files as one crawled table, each value in its own column."""
+    return landed_customers(spark, Workspace.create(spark, "customers"), read_input(spark, base, "csv_landing"))
+
+
+def _customer_lines(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Lines of the landed customer files, and the files' stored headers."""
+    lines = read_input(spark, base, "csv_landing").where(under(F.col("file_path"), CUSTOMER_FOLDER))
+    return lines, store_headers(headers(lines), Workspace.create(spark, "headers").path("headers"))
+
+
 def dq_schema_drift(spark: SparkSession, base: str) -> DataFrame:
     """Added, missing and retyped columns of each landed customer file."""
-    return schema_drift(
-        read_input(spark, base, "csv_landing"), CUSTOMER_FOLDER, EXPECTED_CUSTOMER_COLUMNS
-    )
+    lines, first_lines = _customer_lines(spark, base)
+    return schema_drift(lines, CUSTOMER_FOLDER, EXPECTED_CUSTOMER_COLUMNS, first_lines)
 
 
 def customers_by_country(spark: SparkSession, base: str) -> DataFrame:
     """Landed customers per country, the fifty largest countries."""
-    return count_by_country(read_input(spark, base, "csv_landing"))
+    lines, first_lines = _customer_lines(spark, base)
+    return count_by_country(lines, first_lines=first_lines)
 
 
 def export_by_day_job(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ import datetime
 import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from lakemart.functions.dates import parse_date, parse_timestamp
 from lakemart.functions.numbers import strict_integer, strict_money
 from lakemart.session import Workspace
 from lakemart.sources import catalog
-from lakemart.sources.landing import data_lines, headers, table_of, under
+from lakemart.sources.landing import data_lines, headers, store_headers, table_of, under
 from lakemart.sources.tables import read_input
 
 
@@ -155,6 +156,18 @@ def validate(lines: DataFrame, table: CsvTable, first_lines: DataFrame | None =
 def validate_rows(rows: DataFrame, table: CsvTable) -> DataFrame:
     """``validate`` for lines already split by ``data_lines``."""
     rows = rows.where(under(F.col("file_path"), table.folder))
+    values, reason = _checked_fields(table)
+    return rows.select(
+        "file_path",
+        "line_no",
+        F.col("text").alias("line"),
+        *values,
+        reason.alias("reason"),
+    )
+
+
+def _checked_fields(table: CsvTable) -> tuple[list[Column], Column]:
+    """A split line's typed values, and why the line is refused (null if it is not)."""
     expected = len(table.columns)
     reason = F.when(F.col("n_fields") < 0, F.lit("malformed quoting")).when(
         (F.col("n_fields") != F.size("header_fields")) | (F.col("n_fields") != expected),
@@ -168,13 +181,7 @@ def validate_rows(rows: DataFrame, table: CsvTable) -> DataFrame:
         value, bad = _convert(col, text)
         values.append(value.alias(col.name))
         reason = reason.when(bad, F.concat(F.lit(f"bad {col.name}: "), F.coalesce(text, F.lit(""))))
-    return rows.select(
-        "file_path",
-        "line_no",
-        F.col("text").alias("line"),
-        *values,
-        reason.alias("reason"),
-    )
+    return values, reason
 
 
 def loaded_rows(checked: DataFrame, table: CsvTable) -> DataFrame:
@@ -223,13 +230,25 @@ def outcome_folders(spark: SparkSession, path: str) -> dict[str, str]:
     return found
 
 
-def reject_lines(lines: DataFrame) -> DataFrame:
-    """Every warehouse line the load rejects, with table, file, line number, text and reason."""
-    parts = [rejected_rows(validate(lines, t), t) for t in WAREHOUSE_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def warehouse_lines(lines: DataFrame) -> DataFrame:
+    """Lines of the files of all warehouse tables."""
+    return lines.where(reduce(Column.__or__, [under(F.col("file_path"), t.folder) for t in WAREHOUSE_TABLES]))
+
+
+def reject_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
+    """Every warehouse line the load rejects, with table, file, line number, text and reason.
+
+    Lines are read and split once for all tables; each is checked by its own table's rules.
+    """
+    reason, table_name = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for table in WAREHOUSE_TABLES:
+        mine = under(F.col("file_path"), table.folder)
+        reason = F.when(mine, _checked_fields(table)[1]).otherwise(reason)
+        table_name = F.when(mine, F.lit(table.name)).otherwise(table_name)
+    checked = data_lines(warehouse_lines(lines), first_lines).select(
+        table_name.alias("table_name"), "file_path", F.col("line_no").cast("int").alias("line_no"), F.col("text").alias("line"), reason.alias("reason")
+    )
+    return checked.where(F.col("reason").isNotNull())
 
 
 class WarehouseLoader:
@@ -304,11 +323,7 @@ class WarehouseLoader:
         self.recover()
         run_no = len(self._committed_batches()) + 1
         done = self.spark.table(self.name("load_log")).select("file_path")
-        warehouse = lines.where(
-            under(F.col("file_path"), ORDERS.folder)
-            | under(F.col("file_path"), CLIENTS.folder)
-            | under(F.col("file_path"), ITEMS.folder)
-        )
+        warehouse = warehouse_lines(lines)
         fresh = warehouse.join(done, "file_path", "left_anti")
         fresh_files = fresh.select("file_path").distinct()
         if fresh_files.isEmpty():
@@ -327,8 +342,7 @@ class WarehouseLoader:
             StructType(self.LOG_SCHEMA.fields)
         ).parquet(log_path).select("file_path")
         headers_path = f"{self.root}/_headers/load_batch={batch}"
-        headers(warehouse).join(files, "file_path", "left_semi").write.mode("errorifexists").parquet(headers_path)
-        first_lines = self.spark.read.parquet(headers_path)
+        first_lines = store_headers(headers(warehouse).join(files, "file_path", "left_semi"), headers_path)
         staged: list[tuple[str, dict, str]] = []
         for t in WAREHOUSE_TABLES:
             # One validation pass per table, written once: valid rows and
@@ -406,13 +420,13 @@ class WarehouseLoader:
         )
 
 
-def mixed_timestamps(lines: DataFrame) -> DataFrame:
+def mixed_timestamps(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
     """The fourth field of order lines with eight fields, parsed by the accepted formats.
 
     ``is_error`` marks non-empty text that fits no format or names an
     impossible date or time.
     """
-    rows = data_lines(lines.where(under(F.col("file_path"), ORDERS.folder)))
+    rows = data_lines(lines.where(under(F.col("file_path"), ORDERS.folder)), first_lines)
     eight = rows.where(F.col("n_fields") == 8)
     raw = F.get(F.col("fields"), 3)
     parsed = eight.select(
@@ -426,6 +440,13 @@ def mixed_timestamps(lines: DataFrame) -> DataFrame:
 # Jobs over the input tables under ``base``.
 
 
+def _with_headers(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The landed lines, and the warehouse files' stored headers."""
+    lines = read_input(spark, base, "csv_landing")
+    path = Workspace.create(spark, "headers").path("headers")
+    return lines, store_headers(headers(warehouse_lines(lines)), path)
+
+
 def warehouse_csv_load(spark: SparkSession, base: str) -> DataFrame:
     """Bulk-load the landed warehouse CSV files; returns the loaded order rows."""
     ws = Workspace.create(spark, "csvload")
@@ -444,9 +465,9 @@ def bulk_load_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def csv_load_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Every landed warehouse line the bulk load rejects, with a reason."""
-    return reject_lines(read_input(spark, base, "csv_landing"))
+    return reject_lines(*_with_headers(spark, base))
 
 
 def parse_mixed_timestamps(spark: SparkSession, base: str) -> DataFrame:
     """Order timestamps of landed order files parsed from their mixed text formats."""
-    return mixed_timestamps(read_input(spark, base, "csv_landing"))
+    return mixed_timestamps(*_with_headers(spark, base))

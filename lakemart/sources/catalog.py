@@ -16,11 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def quoted(name: str) -> str:
+    """A name for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_table(name: str) -> str:
+    """A table's name, with its database, for use in SQL text."""
+    return ".".join(map(quoted, name.split(".")))
+
+
 def _column_ddl(schema: StructType, skip: Iterable[str] = ()) -> str:
     skipped = set(skip)
-    return ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in skipped
-    )
+    return ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields if f.name not in skipped)
 
 
 def create_table(
@@ -33,10 +41,12 @@ def create_table(
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     replace: bool = False,
+    bucketed_by: tuple[list[str], int] | None = None,
 ) -> None:
     """Create an external table at ``path`` unless it exists (restartable setup).
 
-    Partition columns go last in the table schema, as Spark requires. With
+    Partition columns go last in the table schema, as Spark requires.
+    ``bucketed_by`` gives columns and the number of buckets. With
     ``replace``, a table of that name gives way to the new one. Its files stay
     where they are, so ``path`` should then be a new folder.
     """
@@ -50,6 +60,9 @@ def create_table(
         ddl += " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
     if parts:
         ddl += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in partition_by) + ")"
+    if bucketed_by:
+        columns = ", ".join(map(quoted, bucketed_by[0]))
+        ddl += f" CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {bucketed_by[1]} BUCKETS"
     ddl += " LOCATION :p"
     if properties:
         ddl += " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
@@ -90,6 +103,20 @@ def bucket_spec(spark: SparkSession, table: str) -> tuple[int, list[str], list[s
     return int(info["Num Buckets"]), names(info.get("Bucket Columns")), names(info.get("Sort Columns"))
 
 
+def write_bucketed(
+    df: DataFrame, staging: str, path: str, buckets: int, columns: list[str], sort: list[str]
+) -> None:
+    """Write ``df`` in buckets to the unused folder ``path``.
+
+    Spark writes buckets only for a catalog table, so ``staging`` is one while the files are written.
+    """
+    writer = df.write.mode("errorifexists").option("path", path).bucketBy(buckets, *columns)
+    if sort:
+        writer = writer.sortBy(*sort)
+    writer.saveAsTable(staging)
+    df.sparkSession.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": staging})
+
+
 def replace_table_state(spark: SparkSession, table: str, next_state: DataFrame, path: str) -> None:
     """Write ``next_state`` to the unused folder ``path``, then switch ``table`` to it.
 
@@ -101,13 +128,7 @@ def replace_table_state(spark: SparkSession, table: str, next_state: DataFrame,
     if spec is None:
         next_state.write.mode("errorifexists").parquet(path)
     else:
-        buckets, columns, sort = spec
-        staging = f"{table}__next_{uuid.uuid4().hex[:12]}"
-        writer = next_state.write.mode("errorifexists").option("path", path).bucketBy(buckets, *columns)
-        if sort:
-            writer = writer.sortBy(*sort)
-        writer.saveAsTable(staging)
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": staging})
+        write_bucketed(next_state, f"{table}__next_{uuid.uuid4().hex[:12]}", path, *spec)
     switch_location(spark, table, path)
 
 

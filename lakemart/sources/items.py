@@ -7,6 +7,8 @@ text) is set. Items live in a table ``(customer_id STRING, item ITEM)``.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +38,35 @@ def attr_n(item: Column, name: str) -> Column:
     return item[name]["N"]
 
 
-def number(text: Column) -> Column:
-    """Number text as an exact decimal, null when it is not a number."""
-    return text.try_cast("decimal(38,9)")
+# Sign, digits and exponent of a number written as text.
+NUMBER_TEXT = r"^\s*([+-]?)([0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE]([+-]?[0-9]{1,17}))?\s*$"
+
 
+def number_at_least(text: Column, minimum: int | str) -> Column:
+    """Whether number text is at least ``minimum``, compared exactly whatever its length.
 
-def number_at_least(text: Column, minimum: int) -> Column:
-    """Whether number text is at least ``minimum``; numbers too large for an exact decimal included."""
-    exact = number(text) >= F.lit(minimum)
-    return F.coalesce(exact, text.try_cast("double") >= F.lit(minimum), F.lit(False))
+    False for null and for text that is no number.
+    """
+    least = Decimal(minimum).normalize()
+    sign, digits, exponent = least.as_tuple()
+    digits = "".join(map(str, digits))
+    written = F.regexp_extract(text, NUMBER_TEXT, 2)
+    whole = F.substring_index(written, ".", 1)
+    # All digits from the first that isn't zero to the last, and how many of them come before the point.
+    significant = F.regexp_replace(F.regexp_replace(written, r"\.", ""), "^0+", "")
+    leading = F.length(F.regexp_extract(F.regexp_replace(written, r"\.", ""), "^0*", 0))
+    shift = F.coalesce(F.regexp_extract(text, NUMBER_TEXT, 3).try_cast("bigint"), F.lit(0))
+    place = F.struct((F.length(whole) - leading + shift).alias("places"), F.rtrim(significant, F.lit("0")).alias("digits"))
+    bound = F.struct(F.lit(len(digits) + exponent).cast("bigint").alias("places"), F.lit(digits).alias("digits"))
+    zero = significant == ""
+    negative = (F.regexp_extract(text, NUMBER_TEXT, 1) == "-") & ~zero
+    if least > 0:
+        enough = ~negative & ~zero & (place >= bound)
+    elif least == 0:
+        enough = ~negative
+    else:
+        enough = ~negative | (place <= bound)
+    return F.coalesce(text.rlike(NUMBER_TEXT) & enough, F.lit(False))
 
 
 def write_entries(requests: DataFrame) -> tuple[DataFrame, DataFrame]:

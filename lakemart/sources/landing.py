@@ -20,6 +20,10 @@ from lakemart.functions.csv import (
 )
 
 
+# Headers of all files up to this size are sent to every executor.
+BROADCAST_HEADER_BYTES = 256 << 20
+
+
 def folder_of(path: F.Column) -> F.Column:
     """The folder part of a path, such as ``warehouse/fct_order``."""
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
@@ -58,6 +62,18 @@ def headers(lines: DataFrame) -> DataFrame:
     return first.withColumn("header_fields", split_fields(F.col("header")))
 
 
+def store_headers(first_lines: DataFrame, path: str) -> DataFrame:
+    """Write files' ``headers`` to the new folder ``path`` and read them back.
+
+    While all of them together are small, they are marked for broadcast, so a join leaves
+    the lines where they are. There is one row per file, whatever the files' sizes.
+    """
+    first_lines.write.mode("errorifexists").parquet(path)
+    stored = first_lines.sparkSession.read.schema(first_lines.schema).parquet(path)
+    size = stored.agg(F.sum(F.octet_length("file_path") + 3 * F.octet_length("header") + 100)).first()[0]
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_HEADER_BYTES else stored
+
+
 def data_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
     """Non-empty, non-header lines with their fields and their file's header.
 
@@ -75,19 +91,19 @@ def data_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFr
     return fields.withColumn("n_fields", field_count(F.col("fields")))
 
 
-def header_columns(lines: DataFrame) -> DataFrame:
-    """``(file_path, table_name, pos, column_name)`` for every header field (pos from 1)."""
-    return headers(lines).select(
+def header_columns(first_lines: DataFrame) -> DataFrame:
+    """``(file_path, table_name, pos, column_name)`` for every field of the ``headers`` (pos from 1)."""
+    return first_lines.select(
         "file_path",
         table_of(F.col("file_path")).alias("table_name"),
         F.posexplode("header_fields").alias("pos", "column_name"),
     ).withColumn("pos", F.col("pos") + 1)
 
 
-def column_values(lines: DataFrame) -> DataFrame:
+def column_values(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
     """``(file_path, table_name, column_name, value)`` for each non-empty field of each
     data line whose field count equals its own file's header count."""
-    rows = data_lines(lines).where(F.col("n_fields") == F.size("header_fields"))
+    rows = data_lines(lines, first_lines).where(F.col("n_fields") == F.size("header_fields"))
     cells = rows.select(
         "file_path",
         table_of(F.col("file_path")).alias("table_name"),
@@ -120,22 +136,23 @@ def infer_types(values: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, chosen.alias("data_type"))
 
 
-def crawl(lines: DataFrame) -> DataFrame:
+def crawl(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
     """One row per table and column: the union of its files' header names, ordered
     by first appearance (files in path order), with the inferred type.
 
-    Returns ``(table_name, column_name, position, data_type, folder)``.
+    Returns ``(table_name, column_name, position, data_type, folders)``.
     """
-    cols = header_columns(lines)
+    first_lines = headers(lines) if first_lines is None else first_lines
+    cols = header_columns(first_lines)
     first_seen = cols.groupBy("table_name", "column_name").agg(
         F.min(F.struct("file_path", "pos")).alias("first_seen"),
-        F.min(folder_of(F.col("file_path"))).alias("folder"),
+        F.collect_set(folder_of(F.col("file_path"))).alias("folders"),
     )
     ordered = first_seen.withColumn(
         "position",
         F.row_number().over(Window.partitionBy("table_name").orderBy("first_seen")).cast("int"),
     )
-    types = infer_types(column_values(lines), ["table_name", "column_name"])
+    types = infer_types(column_values(lines, first_lines), ["table_name", "column_name"])
     return (
         ordered.join(types, ["table_name", "column_name"], "left")
         .select(
@@ -143,7 +160,7 @@ def crawl(lines: DataFrame) -> DataFrame:
             "column_name",
             "position",
             F.coalesce(F.col("data_type"), F.lit("STRING")).alias("data_type"),
-            "folder",
+            "folders",
         )
     )
 

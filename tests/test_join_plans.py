@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lakemart.plans.layout import physical_plan
 from lakemart.plans.profiles import ProfileStores
+from lakemart.plans.warehouse_load import reject_lines
 from lakemart.session import Workspace
-from lakemart.sources.landing import data_lines, headers
+from lakemart.sources.landing import data_lines, headers, store_headers
 from lakemart.sources.tables import read_input
 
 
@@ -45,6 +46,17 @@ def test_headers_reach_the_lines_without_moving_them(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_rejects_of_all_tables_take_one_scan_of_the_lines(spark, sf001):
+    lines = read_input(spark, sf001, "csv_landing")
+    ws = Workspace.create(spark, "rejects")
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive_autoBroadcastJoinThreshold="-1"):
+        rejects = reject_lines(lines, store_headers(headers(lines), ws.path("first")))
+        plan = physical_plan(rejects)
+        assert plan.count("csv_landing.parquet") == 1
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert {r.table_name for r in rejects.collect()} == {"fct_order", "dim_client"}
+
+
 def test_a_hot_requested_key_is_split(spark, sf001):
     stores = ProfileStores(spark, Workspace.create(spark, "hotkey"), buckets=8)
     stores.load(read_input(spark, sf001, "item_requests"))

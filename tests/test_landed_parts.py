@@ -10,7 +10,7 @@ from lakemart.plans.lake_jobs import register_crawled
 from lakemart.plans.warehouse_load import WarehouseLoader
 from lakemart.session import Workspace
 from lakemart.sources import catalog
-from lakemart.sources.landing import crawl, land_lines
+from lakemart.sources.landing import crawl, land_lines, read_landed_lines
 from lakemart.streaming.sales_stream import SalesReportStream
 
 LINES = "file_path string, line_no int, line string"
@@ -29,7 +29,7 @@ def test_crawled_table_over_many_parts_keeps_every_row(spark):
     finally:
         spark.conf.set(setting, before)
     assert len(spark.read.text(ws.path("lake", "db/s/t")).inputFiles()) > 3
-    register_crawled(spark, ws.database, ws.path("lake"), crawl(lines).collect())
+    register_crawled(spark, ws.database, ws.path("tables"), read_landed_lines(spark, ws.path("lake")), crawl(lines).collect())
     table = spark.table(ws.table("t"))
     assert table.dtypes == [("id", "bigint"), ("name", "string")]
     assert table.count() == 401 and table.where("id = 7").count() == 2
@@ -56,11 +56,11 @@ def test_fields_and_line_ends(spark):
 def test_update_that_stores_nothing_fails_its_check(spark, monkeypatch):
     ws = Workspace.create(spark, "lostupdate")
     rows = spark.createDataFrame([(1, "A", 30, None, None)], "person_id long, full_name string, age int, city string, created_at timestamp")
-    table = people.store_people(spark, ws, rows)
+    stored = people.people_versions(spark, ws, rows)
     requests = spark.createDataFrame([(1, '{"target_id": 1, "new_age": 40}'), (2, '{"target_id": 1, "new_age": 50}')], "request_id long, body string")
-    monkeypatch.setattr(catalog, "replace_table_state", lambda *args: None)
-    got = {r.request_id: (r.actual_age, r.final_status) for r in people.verified_updates(spark, ws, table, requests).collect()}
-    assert got[2] == (30, "FAIL")
+    monkeypatch.setattr(catalog, "switch_partition", lambda *args: None)
+    got = {r.request_id: (r.actual_age, r.final_status) for r in people.verified_updates(spark, ws, stored, requests).collect()}
+    assert got == {1: (30, "FAIL"), 2: (30, "FAIL")}
 
 
 def test_new_checkpoint_adds_its_lines(spark):

@@ -203,7 +203,7 @@ def test_parse_requests_matches_model(spark, tables):
 
 def test_verified_update_statuses(spark):
     ws = Workspace.create(spark, "test-verify")
-    table = P.store_people(spark, ws, people_df(spark))
+    people = P.people_versions(spark, ws, people_df(spark))
     requests = spark.createDataFrame(
         [
             (1, '{"target_id": 1, "new_age": 50}'),
@@ -215,7 +215,7 @@ def test_verified_update_statuses(spark):
         ],
         "request_id bigint, body string",
     )
-    got = {r.request_id: tuple(r)[1:] for r in P.verified_updates(spark, ws, table, requests).collect()}
+    got = {r.request_id: tuple(r)[1:] for r in P.verified_updates(spark, ws, people, requests).collect()}
     assert got == {
         1: (1, 50, 50, "OK", "SUCCESS"),
         2: (1, 51, 51, "OK", "SUCCESS"),
@@ -224,7 +224,7 @@ def test_verified_update_statuses(spark):
         5: (None, 20, None, "OK", "FAIL"),
         6: (1, 37, 37, "OK", "SUCCESS"),
     }
-    ages = {r.person_id: r.age for r in spark.table(table).collect()}
+    ages = {r.person_id: r.age for r in people.table().collect()}
     assert ages == {1: 37, 2: 41, 3: 85}
 
 
