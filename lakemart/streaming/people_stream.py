@@ -1,15 +1,10 @@
 """Add-or-update calls applied to the people table as they stream in.
 
-Each micro-batch is merged into the stored table by the batch rules: accepted
-calls only, the highest ``call_id`` per person wins. The stored rows keep the
-``call_id`` that set them (``last_call_id``), so a later batch overrides a
-stored value only with a higher call id, and a replayed batch changes nothing.
-Persons inserted by calls also keep the id of their earliest accepted call, so
-their ``created_at`` ends up from the lowest call id whatever the batching.
-
-The table is partitioned into hash buckets of ``person_id``; a batch rewrites
-only the buckets it touches and publishes the new state in one catalog step
-(see ``lakemart.streaming.snapshots``).
+The table is kept as a log of changes (``lakemart.sources.change_log``): each
+micro-batch adds its accepted calls as one partition, and readers see the call with the
+highest ``call_id`` per person, whatever the batching. Persons keep the
+``created_at`` they had before the stream, or else the time of their earliest
+accepted call. A batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -18,101 +13,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators.mutations import accepted
-from lakemart.plans.people import PEOPLE_COLUMNS, call_rules
-from lakemart.streaming.merge import touched_values
-from lakemart.streaming.snapshots import SnapshotTable
+from lakemart.plans.people import FIRST_VERSION, PEOPLE_COLUMNS, call_rules
+from lakemart.sources.change_log import ChangeLog
 
-# Hash buckets of person_id; a micro-batch rewrites only the buckets it touches,
-# so a large table wants more buckets (smaller rewrites per batch) at the cost
-# of more catalog partitions.
 BUCKETS = 32
+# Batches after which the log is folded into one partition.
+MERGE_AFTER = 50
 
 
-def bucket_of(key: F.Column, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.hash(key), F.lit(buckets)).cast("int")
-
-
-def _snapshots(spark: SparkSession, table: str, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, table, f"{root.rstrip('/')}/people", "bucket")
-
-
-def create_people_state(spark: SparkSession, table: str, root: str, people: DataFrame) -> None:
-    """Store the starting people table with call bookkeeping, bucketed by key."""
-    state = people.select(
-        *PEOPLE_COLUMNS,
-        F.lit(None).cast("bigint").alias("last_call_id"),
-        F.lit(None).cast("bigint").alias("first_call_id"),
-        bucket_of(F.col("person_id")).alias("bucket"),
+def _log(spark: SparkSession, table: str, root: str) -> ChangeLog:
+    return ChangeLog(
+        spark, table, f"{root.rstrip('/')}/people", ["person_id"], ["call_id"], BUCKETS, first=["created_at"]
     )
-    salt = F.pmod(F.hash("person_id"), F.lit(8))
-    _snapshots(spark, table, root).commit(
-        state.schema, state.repartition(F.col("bucket"), salt), list(range(BUCKETS))
-    )
-
 
-def batch_changes(calls: DataFrame) -> DataFrame:
-    """Per person in a batch: the last accepted call's values and the first call's time."""
-    ok = accepted(calls, call_rules())
-    return ok.groupBy("person_id").agg(
-        F.max_by(F.struct("full_name", "age", "city", "call_id"), F.col("call_id")).alias("last"),
-        F.min_by(F.struct("called_at", "call_id"), F.col("call_id")).alias("first"),
-    ).withColumn("bucket", bucket_of(F.col("person_id")))
 
-
-def _combine(current: DataFrame, changes: DataFrame) -> DataFrame:
-    merged = current.alias("t").join(changes.alias("s"), ["person_id", "bucket"], "full_outer")
-    stored_call = F.col("t.last_call_id")
-    wins = F.col("s.last").isNotNull() & (stored_call.isNull() | (F.col("s.last.call_id") > stored_call))
-    is_new = F.col("t.created_at").isNull()
-    existed_before_stream = F.col("t.created_at").isNotNull() & F.col("t.first_call_id").isNull()
-    earlier_first = F.col("s.first").isNotNull() & (
-        F.col("t.first_call_id").isNull() | (F.col("s.first.call_id") < F.col("t.first_call_id"))
-    )
-    created_at = (
-        F.when(existed_before_stream, F.col("t.created_at"))
-        .when(is_new | earlier_first, F.col("s.first.called_at"))
-        .otherwise(F.col("t.created_at"))
-    )
-    first_call_id = (
-        F.when(existed_before_stream, F.lit(None).cast("bigint"))
-        .when(is_new | earlier_first, F.col("s.first.call_id"))
-        .otherwise(F.col("t.first_call_id"))
-    )
-    return merged.select(
-        "person_id",
-        F.when(wins, F.col("s.last.full_name")).otherwise(F.col("t.full_name")).alias("full_name"),
-        F.when(wins, F.col("s.last.age")).otherwise(F.col("t.age")).alias("age"),
-        F.when(wins, F.col("s.last.city")).otherwise(F.col("t.city")).alias("city"),
-        created_at.alias("created_at"),
-        F.when(wins, F.col("s.last.call_id")).otherwise(stored_call).alias("last_call_id"),
-        first_call_id.alias("first_call_id"),
-        "bucket",
-    )
+def create_people_state(spark: SparkSession, table: str, root: str, people: DataFrame) -> None:
+    """Store the starting people table; its rows are older than any call."""
+    rows = people.select(*PEOPLE_COLUMNS, F.lit(FIRST_VERSION).alias("call_id"))
+    log = _log(spark, table, root)
+    log.create(rows.schema)
+    log.append(rows)
 
 
 def run_people_stream(
     spark: SparkSession, calls: DataFrame, table: str, root: str, checkpoint: str, trigger: dict | None = None
 ):
     """Start applying the streaming DataFrame ``calls`` to the stored ``table``."""
+    log = _log(spark, table, root)
 
-    snapshots = _snapshots(spark, table, root)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # One row per person of the batch, used twice: kept rather than recomputed.
-        changes = batch_changes(batch).persist()
-        try:
-            touched = touched_values(changes, "bucket")
-            if not touched:
-                return
-            current = snapshots.touched_rows(touched)
-            salt = F.pmod(F.hash("person_id"), F.lit(8))
-            next_rows = _combine(current, changes).repartition(F.col("bucket"), salt)
-            snapshots.commit(current.schema, next_rows, touched)
-        finally:
-            changes.unpersist()
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        ok = accepted(batch, call_rules()).withColumnRenamed("called_at", "created_at")
+        log.append(log.reduced(ok.select(*PEOPLE_COLUMNS, "call_id")))
+        if log.batches() > MERGE_AFTER:
+            log.merge()
 
     return (
-        calls.writeStream.foreachBatch(merge)
+        calls.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
