@@ -7,9 +7,11 @@ piece lengths (at most ``capacity`` rows) decides how sequences are composed:
    configuration linear program asks how often to use each so that all pieces
    are covered by the fewest sequences. Multiplicative weights solve it: every
    length has a price, a knapsack by dynamic programming finds the dearest
-   configuration, and the lengths it covers get cheaper.
-2. The solution is scaled to demand and rounded down; what is left is composed
-   largest length first, each gap taking the largest length that fits.
+   configurations, and the lengths they cover get cheaper. The prices also bound the
+   number of sequences from below, which tells when the solution is good enough.
+   Lengths are rounded up a little for this, and short ones left out.
+2. The solution is rounded down and filled with pieces of their real lengths.
+   Each gap takes the largest length that fits, and so do the last sequences.
 
 Pieces then take the places of their length in order. That order comes from
 counts per task and length, so no length is ever gathered in one task, however
@@ -35,8 +37,15 @@ from lakemart.sources.tables import read_input
 
 CAPACITY = 2048
 END_ID = 0
-LP_ROUNDS = 64
-PRICE_STEP = 0.5
+# The linear program is solved to within this share of its lower bound.
+TOLERANCE = 0.03
+# It takes lengths in steps of this share of the capacity, from ``SHORT_STEPS`` steps on.
+STEPS = 512
+SHORT_STEPS = 32
+PRICE_STEP = 0.1
+FIRST_ROUNDS = 400
+# Configurations this near to the dearest are used along with it.
+NEAR = 0.01
 RANK_BITS = 44
 
 
@@ -87,65 +96,155 @@ def cut_documents(
     return map_slices(docs.select("doc_id", "text"), make, schema)
 
 
-def dearest_configuration(price: np.ndarray, capacity: int) -> np.ndarray:
-    """Copies of each length (index) in the configuration of the highest total price."""
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
-        worth = price[1 : room + 1] + best[room - 1 :: -1][:room]
+Fill = dict[int, int]
+
+
+def dearest_fills(price: np.ndarray, held: np.ndarray, capacity: int) -> tuple[float, list[tuple[int, Fill]]]:
+    """The highest total price that fits ``capacity``, and the fills near to it.
+
+    ``held`` are the lengths there are, in ascending order. A fill is given with the length it was
+    built around: the dearest one for every length, if it is near enough.
+    """
+    best, last, prices = np.zeros(capacity + 1), [0] * (capacity + 1), price[held]
+    fitting = np.searchsorted(held, np.arange(capacity + 1), "right").tolist()
+    for room in range(int(held[0]), capacity + 1):
+        worth = prices[: fitting[room]] + best[room - held[: fitting[room]]]
         at = int(worth.argmax())
-        best[room], last[room] = worth[at], at + 1
-        if best[room] <= best[room - 1]:
-            best[room], last[room] = best[room - 1], 0
-    copies, room = np.zeros(capacity + 1, np.int64), capacity
-    while room:
-        copies[last[room]] += 1
-        room -= last[room] or 1
-    copies[0] = 0
-    return copies
-
-
-def configurations(demand: np.ndarray, capacity: int, rounds: int = LP_ROUNDS) -> list[tuple[int, dict[int, int]]]:
+        if worth[at] > best[room - 1]:
+            best[room], last[room] = worth[at], int(held[at])
+        else:
+            best[room] = best[room - 1]
+    fills = []
+    for size in held[prices + best[capacity - held] >= (1 - NEAR) * best[capacity]].tolist():
+        fill, room = {size: 1}, capacity - size
+        while room:
+            if last[room]:
+                fill[last[room]] = fill.get(last[room], 0) + 1
+            room -= last[room] or 1
+        fills.append((size, fill))
+    return float(best[capacity]), fills
+
+
+def fractional_plan(demand: np.ndarray, capacity: int, tolerance: float = TOLERANCE) -> dict[tuple[tuple[int, int], ...], float]:
+    """How often to use which fill so that ``demand`` is covered by few sequences.
+
+    Their number is within ``tolerance`` of the least possible one, give or take a sequence
+    per length, which rounding to whole sequences would lose anyway.
+    """
+    held = np.flatnonzero(demand)
+    wanted = demand[held].astype(float)
+    price, weight = np.zeros(capacity + 1), np.log(held / capacity)
+    bound, step, rounds = 0.0, PRICE_STEP, FIRST_ROUNDS
+    while True:
+        # Each pass starts from the prices of the one before, with smaller steps and more time.
+        use: dict[tuple[tuple[int, int], ...], float] = {}
+        covered, total = np.zeros(capacity + 1), 0.0
+        for _ in range(rounds):
+            price[held] = np.exp(weight - weight.max())
+            most, fills = dearest_fills(price, held, capacity)
+            bound = max(bound, float(price[held] @ wanted) / most)
+            added = np.zeros(capacity + 1)
+            for size, fill in fills:
+                for s, copies in fill.items():
+                    added[s] += copies * demand[size]
+            share = added[held] / wanted
+            times = 1 / share.max()
+            for size, fill in fills:
+                key = tuple(sorted(fill.items()))
+                use[key] = use.get(key, 0.0) + demand[size] * times
+                total += demand[size] * times
+            covered[held] += share * times
+            weight -= step * (share - share.mean()) * times
+            least = covered[held].min()
+            if least and total / least <= (1 + tolerance) * bound + len(held):
+                return {key: n / least for key, n in use.items()}
+        step, rounds = step / 2, rounds * 2
+
+
+def configurations(demand: np.ndarray, capacity: int, tolerance: float = TOLERANCE) -> list[tuple[int, Fill]]:
     """How often to use which configuration so that ``demand[length]`` pieces are all placed.
 
     Returns (sequences, {length: copies}); the copies add up to the demand exactly.
     """
-    sizes = np.arange(capacity + 1)
     left = demand.astype(np.int64)
-    wanted = demand > 0
-    price = np.where(wanted, sizes / capacity, -1.0)
-    use: dict[tuple[tuple[int, int], ...], float] = {}
-    covered = np.zeros(capacity + 1)
-    for _ in range(rounds if wanted.any() else 0):
-        copies = dearest_configuration(price, capacity)
-        held = np.flatnonzero(copies)
-        times = float((demand[held] / copies[held]).min())
-        key = tuple((int(s), int(copies[s])) for s in held)
-        use[key] = use.get(key, 0.0) + times
-        share = times * copies[held] / demand[held]
-        covered[held] += share
-        price[held] *= np.exp(-PRICE_STEP * share)
-    plan = []
-    scale = max(1.0, covered.max())
-    for key, times in use.items():
-        n = int(times / scale)
-        if n:
-            plan.append((n, dict(key)))
-            for size, copies in key:
-                left[size] -= n * copies
+    grain = max(1, capacity // STEPS)
+    steps = np.minimum(-(-np.arange(capacity + 1) // grain), capacity // grain)
+    rounded = np.bincount(steps, left, capacity // grain + 1).astype(np.int64)
+    if grain > 1:
+        rounded[:SHORT_STEPS] = 0
+    rounded[0] = 0
+    plan: list[tuple[int, Fill]] = []
+    use = fractional_plan(rounded, capacity // grain, tolerance) if rounded.any() else {}
+    for key, times in sorted(use.items(), key=lambda entry: -entry[1]):
+        n, fill = int(times), dict(key)
+        while n and fill:
+            whole = min(n, *(int(rounded[s]) // copies for s, copies in fill.items()))
+            if whole:
+                for s, copies in fill.items():
+                    rounded[s] -= whole * copies
+                plan += _real_lengths(whole, fill, left, steps)
+            n -= whole
+            fill = {s: min(copies, int(rounded[s])) for s, copies in fill.items() if rounded[s]}
+    done = []
+    while plan:
+        n, fill = plan.pop()
+        room = capacity - sum(size * copies for size, copies in fill.items())
+        size = _largest(left, room)
+        if not size:
+            done.append((n, fill))
+            continue
+        # As many copies as fit in every sequence, or one in as many as there are pieces.
+        copies = max(1, min(room // size, int(left[size]) // n))
+        with_it = min(n, int(left[size]) // copies)
+        left[size] -= with_it * copies
+        plan.append((with_it, fill | {size: fill.get(size, 0) + copies}))
+        if with_it < n:
+            plan.append((n - with_it, fill))
     while left.any():
         fill, room = {}, capacity
-        while room:
-            fits = np.flatnonzero(left[: room + 1] > 0)
-            size = next((int(s) for s in fits[::-1] if left[s] > fill.get(int(s), 0)), 0)
-            if not size:
-                break
-            fill[size] = fill.get(size, 0) + 1
-            room -= size
+        while size := _largest(left, room, fill):
+            copies = min(room // size, int(left[size]) - fill.get(size, 0))
+            fill[size] = fill.get(size, 0) + copies
+            room -= size * copies
         n = min(int(left[s]) // copies for s, copies in fill.items())
-        plan.append((n, fill))
+        done.append((n, fill))
         for size, copies in fill.items():
             left[size] -= n * copies
-    return plan
+    return done
+
+
+def _largest(left: np.ndarray, room: int, used: Fill | None = None) -> int:
+    """The largest length of at most ``room`` that is left beyond the ``used`` ones, or 0."""
+    for size in np.flatnonzero(left[: room + 1])[::-1].tolist():
+        if not used or left[size] > used.get(size, 0):
+            return size
+    return 0
+
+
+def _real_lengths(n: int, fill: Fill, left: np.ndarray, steps: np.ndarray) -> list[tuple[int, Fill]]:
+    """``n`` sequences of rounded lengths as runs of sequences with equal real lengths, taken from ``left``."""
+    slots = [step for step, copies in fill.items() for _ in range(copies)]
+    ends, sizes = [], []
+    for step in slots:
+        need, runs = n, []
+        for size in np.flatnonzero((steps == step) & (left > 0))[::-1].tolist():
+            taken = min(need, int(left[size]))
+            left[size] -= taken
+            need -= taken
+            runs.append((n - need, size))
+            if not need:
+                break
+        ends.append([end for end, _ in runs])
+        sizes.append([size for _, size in runs])
+    result, start = [], 0
+    for end in sorted({e for own in ends for e in own}):
+        real: Fill = {}
+        for own, size in zip(ends, sizes, strict=True):
+            chosen = size[int(np.searchsorted(own, start, "right"))]
+            real[chosen] = real.get(chosen, 0) + 1
+        result.append((end - start, real))
+        start = end
+    return result
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

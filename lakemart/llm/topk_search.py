@@ -11,6 +11,8 @@ are merged.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,6 +37,11 @@ def _matrix(values: list[bytes], width: int) -> np.ndarray:
     return rows
 
 
+def _spread(vec_id: int) -> int:
+    """A hash of an id: queries are often chosen by a remainder of theirs."""
+    return crc32(vec_id.to_bytes(8, "little", signed=True))
+
+
 def scaled_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``vector``: each component times ``scale``, rounded down, as 64-bit floats.
 
@@ -104,23 +111,24 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOT
                 slack = 1e-9 * (abs(least) + length) + 1
                 for cell in cells[scores[cells] + length * radius >= least - slack].tolist():
                     for block in range(blocks[cell]):
-                        for column, v in zip(out.values(), (i, value, cell, block, i % query_blocks), strict=True):
+                        for column, v in zip(out.values(), (i, value, cell, block, _spread(i) % query_blocks), strict=True):
                             column.append(v)
             return out
 
         return apply
 
-    asked = map_slices(
+    routed = map_slices(
         grouped.where(is_query).select("vec_id", "vector"),
         route,
         "query_id long, vector binary, cell int, block int, query_block int",
     )
+    asked = stored(routed, "routed-queries")
     per_cell = F.element_at(F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair]), F.col("cell")) if blocks else F.lit(1)
-    data = grouped.select(
-        "vec_id", "vector", "cell",
-        F.pmod(F.xxhash64("vec_id"), per_cell).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
-    )
+    keys = ["cell", "block", "query_block"]
+    block = F.pmod(F.xxhash64("vec_id"), per_cell).cast("int").alias("block")
+    wanted = asked.select([F.col(c).alias(c) for c in keys]).distinct()
+    # A vector goes only to the blocks of queries that ask for its own.
+    data = grouped.select("vec_id", "vector", "cell", block).join(wanted, keys[:2])
 
     def solve(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id")
@@ -143,7 +151,6 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int, pivots: int = PIVOT
                 found += [(int(query), int(others[j]), int(row[j])) for j in best]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    keys = ["cell", "block", "query_block"]
     local = asked.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInPandas(solve, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return local.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -2,8 +2,8 @@
 
 The lexicon is learned from labelled documents: beginnings of words that are
 far more common in toxic texts than in others, the shortest that qualify. A
-term is counted once for all places with the same words beside it, so copies of a
-text don't make its words look common. The terms form a trie. A word is looked up by running the Levenshtein automaton for one
+term is counted once for all places with the same words some way before and after
+it, so copies of a text don't make its words look common. The terms form a trie. A word is looked up by running the Levenshtein automaton for one
 error over the trie, so a misspelled term is found without comparing the word
 with every term. Each hit is judged by the words around it: inside quotation
 marks or next to a verb of reporting it counts as a quotation. A logistic model
@@ -31,6 +31,8 @@ SHORTEST_TERM, LONGEST_TERM = 4, 16
 # A term occurs in this many places of toxic training texts, and this many times as often as in others.
 MIN_TOXIC = 4
 MIN_ODDS = 30
+# Words between a term and those that tell places apart: more than a set phrase has.
+APART = 6
 WINDOW = 4
 CACHED_WORDS = 1_000_000
 EDGES = regex.compile(r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$")
@@ -129,7 +131,8 @@ def learn_terms(texts: DataFrame) -> list[str]:
                 found: set[tuple[str, int]] = set()
                 for text in cols["text"].to_pylist():
                     words = [plain(w) for w in (text or "").lower().split()]
-                    for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
+                    earlier, later = words[:1] * APART + words, words[APART:] + words[-1:] * APART
+                    for before, word, after in zip(earlier, words, later, strict=False):
                         if len(word) < SHORTEST_TERM or (wanted is not None and word[:SHORTEST_TERM] not in heads):
                             continue
                         near = crc32(f"{before} {after}".encode("utf-8", "replace"))

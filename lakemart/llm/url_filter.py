@@ -48,6 +48,26 @@ SITE_RULES = (
 BLOCKED_GLOBS = ("*spam**", "*pills**", "*casino**")
 
 
+# 64-bit words of simulated states held at once.
+STATE_WORDS = 1 << 20
+# Every task holds all rules, so their number is checked.
+MOST_RULES = 1_000_000
+
+
+def site_rules(table: DataFrame) -> tuple[Rule, ...]:
+    """Rules from a table with ``verdict`` (allow or block), ``host`` and ``path``.
+
+    The host is compared in lower case; a null path is ``/``, which covers the whole host. Rows without a
+    host or with another verdict, and repeated rows, are left out. Raises ``ValueError`` beyond ``MOST_RULES``.
+    """
+    host = F.translate("host", UPPER, LOWER).alias("host")
+    usable = table.where(F.col("verdict").isin("allow", "block") & (F.col("host") != ""))
+    rows = usable.select("verdict", host, F.coalesce("path", F.lit("/")).alias("path")).distinct().limit(MOST_RULES + 1).collect()
+    if len(rows) > MOST_RULES:
+        raise ValueError(f"more than {MOST_RULES} URL rules")
+    return tuple(sorted(Rule(r.verdict, r.host, r.path) for r in rows))
+
+
 class GlobAutomaton:
     """Matches byte strings against all globs at once."""
 
@@ -82,7 +102,15 @@ class GlobAutomaton:
             self.start[state // 64] |= np.uint64(1 << state % 64)
 
     def matches(self, texts: list[bytes]) -> np.ndarray:
-        """A row per text and a column per glob."""
+        """A row per text and a column per glob.
+
+        The more rules there are, the fewer texts are simulated at once.
+        """
+        at_once = max(1, STATE_WORDS // (self.words + len(self.last) // 8))
+        parts = [self._simulate(texts[i : i + at_once]) for i in range(0, len(texts), at_once)]
+        return np.concatenate(parts) if parts else np.empty((0, len(self.last)), bool)
+
+    def _simulate(self, texts: list[bytes]) -> np.ndarray:
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
         data = np.frombuffer(b"".join(texts[i] for i in order), np.uint8)
         sizes = np.array([len(texts[i]) for i in order], np.int64)

@@ -123,6 +123,28 @@ def test_toxicity_finds_held_out_and_misspelled_terms(spark):
     assert toxicity.score_toxicity(odd, nothing).where("predicted = 1").count() == 0
 
 
+def test_many_rare_terms_are_learned_and_copies_are_not(spark):
+    rng = random.Random(7)
+    neutral = ["".join(rng.choices("bdfgklmn", k=6)) for _ in range(400)]
+    # Made-up terms: each in only six of 600 toxic texts. The last word of a copied text is in thirty.
+    terms = ["".join(rng.choices("aeiouy", k=7)) for _ in range(100)]
+    toxic = [" ".join([*rng.choices(neutral, k=5), terms[i % 100], *rng.choices(neutral, k=5)]) for i in range(600)]
+    copies = [" ".join([*neutral[:8], "xxcopiedxx"])] * 30
+    rows = [(t, 1) for t in toxic + copies] + [(" ".join(rng.choices(neutral, k=12)), 0) for _ in range(2500)]
+    found = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    assert all(any(t.startswith(f) for f in found) for t in terms)
+    assert not any("xxcopiedxx".startswith(f) for f in found)
+
+
+def test_terms_behind_punctuation_and_no_documents(spark):
+    lexicon = toxicity.Lexicon(["idio"])
+    assert [lexicon.errors(w) for w in ("(idiot)", "**idiot**", '"idiots', "(idxot", "(fine)")] == [0, 0, 0, 1, 2]
+    docs = frame(spark, ["a"]).limit(0)
+    model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert toxicity.score_toxicity(docs, model).collect() == toxicity.without_toxic(docs, model).collect() == []
+    assert quality_rules.without_rejected(docs, "v1").collect() == []
+
+
 def test_lexicon_counts_errors_and_quotations():
     lexicon = toxicity.Lexicon(["zorvuk"])
     assert [lexicon.errors(w) for w in ("zorvuk", "zorvuks", "zorvu", "zrovuk", "orvuk", "calm", "")] == [0, 0, 1, 2, 1, 2, 2]

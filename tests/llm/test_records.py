@@ -55,6 +55,24 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0)).collect() == []
 
 
+def test_url_rules_match_a_plain_check(spark, monkeypatch):
+    # A few texts at a time, as with very many rules.
+    monkeypatch.setattr(url_filter, "STATE_WORDS", 500)
+    rng = random.Random(9)
+    names = ["org", "com", "a.org", "b.com", "x.a.org"]
+    made = {(rng.choice(["allow", "block"]), rng.choice(names), rng.choice(["/", "/a", "/a/", "/b/c", None])) for _ in range(12)}
+    table = [(v, h.upper(), p, 1) for v, h, p in made] + [("maybe", "org", "/", 1), ("allow", None, "/", 1)]
+    rules = url_filter.site_rules(spark.createDataFrame(table + table[:3], "verdict string, host string, path string, n int"))
+    assert set(rules) == {(v, h, p or "/") for v, h, p in made}
+    urls = [(rng.choice(["", "y.", "z"]) + rng.choice(names), rng.choice(["", "/", "/a", "/ab", "/a/b", "/b/c?d"])) for _ in range(300)]
+    pages = spark.createDataFrame([(i, f"http://{h}{p}") for i, (h, p) in enumerate(urls)], "page_id long, url string")
+    got = {r.page_id: r.rule for r in url_filter.judge_urls(pages, rules, ()).collect()}
+    for i, (host, path) in enumerate(urls):
+        fits = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and path.split("?")[0].startswith(r.path)]
+        longest = max((len(r.text) for r in fits), default=0)
+        assert got[i] in ({r.text for r in fits if len(r.text) == longest} or {None})
+
+
 def test_automaton_over_many_words_of_bits():
     globs = [f"*{i:03d}/**x" for i in range(100)]
     texts = [f"ab{i:03d}/c/dx".encode() for i in range(100)] + [b"a/000/x", b""]
@@ -74,4 +92,5 @@ def test_top_scores_match_brute_force(spark):
         best = sorted((-int(scaled[q] @ v), i) for i, v in scaled.items() if i != q)[:5]
         expected |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
     assert got == expected
+    assert len({topk_search._spread(i) % 50 for i in range(0, 50_000, 50)}) == 50
     assert topk_search.top_scores(vectors.limit(0), F.col("vec_id") % 10 == 0, 5).collect() == []

@@ -102,6 +102,20 @@ def test_configurations_place_every_piece():
     assert packing.configurations(np.zeros(101, np.int64), 100) == []
 
 
+def test_few_sequences_for_lengths_that_fit_badly():
+    rng = np.random.default_rng(1)
+    # (lengths, pieces, most sequences); from 513 on, no fourth piece fits.
+    for low, high, pieces, most in ((513, 1023, 51_800, 20_400), (400, 999, 120_000, 41_800), (1, 2048, 100_000, 50_800), (1025, 1025, 9, 9)):
+        demand = np.bincount(rng.integers(low, high + 1, pieces), minlength=2049)
+        plan = packing.configurations(demand, 2048)
+        placed = np.zeros(2049, np.int64)
+        for n, fill in plan:
+            assert n > 0 and sum(size * copies for size, copies in fill.items()) <= 2048
+            for size, copies in fill.items():
+                placed[size] += n * copies
+        assert (placed == demand).all() and sum(n for n, _ in plan) <= most
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert packing.packed_documents(none).collect() == []
