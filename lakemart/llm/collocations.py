@@ -6,9 +6,9 @@ ROLLUP then sums them over successively shorter beginnings, which gives the
 count of every shorter phrase as well, since each occurrence of a phrase is
 the beginning of exactly one window.
 
-Most windows hold a word or a pair of words that is too rare for any wanted
-phrase. So words and pairs are first counted in a fixed number of buckets, and a
-window ends before the first one whose bucket is below the wanted count. A
+Most windows hold a run of up to three words that is too rare for any wanted
+phrase. So such runs are first counted in a fixed number of buckets, and a window
+ends before the first one whose bucket is below the wanted count. A
 bucket counts at least what each of its members does, so no wanted phrase is ever cut.
 """
 
@@ -33,7 +33,8 @@ COVERED_PERCENT = 100
 TOP_PHRASES = 2000
 NO_LANGUAGE = "und"
 
-# Words and pairs of words are counted in 2**27 buckets; one bit for each makes 16 MB.
+# Runs of up to three words are counted in 2**27 buckets; one bit for each makes 16 MB.
+COUNTED_RUN = 3
 BUCKET_BITS = 27
 # What Spark's bitmap functions hold in one value.
 BITMAP_BITS = 32_768
@@ -68,10 +69,21 @@ def _words(cols: dict[str, pa.Array]) -> tuple[list[bytes], np.ndarray]:
     return words, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _buckets(hashes: _Hashes, words: list[bytes], salt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bucket of each word, the bucket of it and its successor, and which entries are words."""
+def _later(values: np.ndarray, places: int) -> np.ndarray:
+    """The values that stand ``places`` further on, and nothing beyond the end."""
+    return np.concatenate([values[places:], np.zeros(min(places, len(values)), values.dtype)])
+
+
+def _runs(hashes: _Hashes, words: list[bytes], salt: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For runs of one word, two and so on: each start's bucket, and whether no break is in the run."""
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    return _bucket(h + salt), _bucket(h[:-1] * FACTORS[0] + h[1:] + salt[:-1]), h != np.uint64(hashes[BREAK])
+    word = h != np.uint64(hashes[BREAK])
+    run, whole = h, word
+    found = [(_bucket(run + salt), whole)]
+    for i in range(1, COUNTED_RUN):
+        run, whole = run * FACTORS[0] + _later(h, i), whole & _later(word, i)
+        found.append((_bucket(run + salt), whole))
+    return found
 
 
 def _bucket(h: np.ndarray) -> np.ndarray:
@@ -84,7 +96,7 @@ def _salts(langs: list[str]) -> np.ndarray:
 
 
 def common_buckets(texts: DataFrame, min_count: int) -> bytes:
-    """A bit per bucket: whether its words and pairs of words occur ``min_count`` times together.
+    """A bit per bucket: whether its runs of words occur ``min_count`` times together.
 
     The size is fixed by ``BUCKET_BITS``, however large the input.
     """
@@ -94,9 +106,8 @@ def common_buckets(texts: DataFrame, min_count: int) -> bytes:
 
         def apply(cols):
             words, text = _words(cols)
-            single, pair, word = _buckets(hashes, words, _salts(cols["lang"].to_pylist())[text])
-            found = np.concatenate([single[word], pair[word[:-1] & word[1:]]])
-            buckets, counts = np.unique(found, return_counts=True)
+            runs = _runs(hashes, words, _salts(cols["lang"].to_pylist())[text])
+            buckets, counts = np.unique(np.concatenate([bucket[whole] for bucket, whole in runs]), return_counts=True)
             return {"bucket": buckets.astype(np.int64), "n": counts}
 
         return apply
@@ -130,14 +141,17 @@ def phrase_windows(texts: DataFrame, buckets: bytes) -> DataFrame:
         def apply(cols):
             words, text = _words(cols)
             langs = cols["lang"].to_pylist()
-            single, pair, word = _buckets(hashes, words, _salts(langs)[text])
-            often = word & _is_set(common, single)
-            joined = np.append(often[:-1] & often[1:] & _is_set(common, pair), np.zeros(LONGEST, bool))
+            runs = _runs(hashes, words, _salts(langs)[text])
+            reach = []
+            for i in range(LONGEST):
+                # A run may be common only if the two runs within it are.
+                far = reach[-1] & _later(reach[-1], 1) if i else runs[0][1]
+                if i < COUNTED_RUN:
+                    far = far & runs[i][1] & _is_set(common, runs[i][0])
+                reach.append(far)
             all_words = np.array([*words, *[None] * LONGEST], object)
-            reach, columns = often, [np.where(often, all_words[: len(words)], None)]
-            for i in range(1, LONGEST):
-                reach = reach & joined[i - 1 : i - 1 + len(words)]
-                columns.append(np.where(reach, all_words[i : i + len(words)], None))
+            columns = [np.where(far, all_words[i : i + len(words)], None) for i, far in enumerate(reach)]
+            word = runs[0][1]
             lang = np.array(langs, object)[text]
             counts = Counter(zip(lang[word].tolist(), *[c[word].tolist() for c in columns], strict=True))
             parts = list(zip(*counts, strict=True)) or [[]] * (LONGEST + 1)
