@@ -150,10 +150,13 @@ def phrase_windows(texts: DataFrame, buckets: bytes) -> DataFrame:
                     far = far & runs[i][1] & _is_set(common, runs[i][0])
                 reach.append(far)
             all_words = np.array([*words, *[None] * LONGEST], object)
-            columns = [np.where(far, all_words[i : i + len(words)], None) for i, far in enumerate(reach)]
-            word = runs[0][1]
             lang = np.array(langs, object)[text]
-            counts = Counter(zip(lang[word].tolist(), *[c[word].tolist() for c in columns], strict=True))
+            # Most windows hold one word at most; only the others need all columns.
+            alone, at = np.flatnonzero(runs[0][1] & ~reach[1]), np.flatnonzero(reach[1])
+            short = Counter(zip(lang[alone].tolist(), np.where(reach[0][alone], all_words[alone], None).tolist(), strict=True))
+            columns = [np.where(far[at], all_words[at + i], None).tolist() for i, far in enumerate(reach)]
+            long = Counter(zip(lang[at].tolist(), *columns, strict=True))
+            counts = {(*key, *[None] * (LONGEST - 1)): n for key, n in short.items()} | long
             parts = list(zip(*counts, strict=True)) or [[]] * (LONGEST + 1)
             found = {name: pa.array(part, pa.string()) for name, part in zip(["lang", *WORDS], parts, strict=True)}
             return found | {"n": list(counts.values())}
