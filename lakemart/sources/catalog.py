@@ -202,6 +202,19 @@ def switch_partitions(spark: SparkSession, table: str, column: str, locations: M
     spark.catalog.refreshTable(table)
 
 
+def add_partitions(spark: SparkSession, table: str, locations: list[tuple[Mapping[str, object], str]]) -> None:
+    """Add new partitions of ``table``, given as ``(values, folder)``, in one catalog operation."""
+    if not locations:
+        return
+    clauses, args = [], {"t": table}
+    for i, (values, path) in enumerate(locations):
+        spec = ", ".join(f"{quoted(k)} = :v{i}_{j}" for j, k in enumerate(values))
+        clauses.append(f"PARTITION ({spec}) LOCATION :p{i}")
+        args |= {f"v{i}_{j}": v for j, v in enumerate(values.values())} | {f"p{i}": path}
+    spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD {' '.join(clauses)}", args=args)
+    spark.catalog.refreshTable(table)
+
+
 def drop_partition(spark: SparkSession, table: str, values: Mapping[str, object]) -> None:
     """Remove one partition from the catalog; its files are left in place."""
     spec, args = _partition_spec(values)

@@ -1,21 +1,24 @@
 """The monthly sales report kept current while order lines stream in.
 
 A distinct order count cannot be updated from per-group totals alone, so the
-job keeps a state table with one row per ``(month, city, category,
-order_id)``: the sum and count of net amounts of the joined lines seen so far.
-It is partitioned by month, and every month records the last batch merged
-into it (``applied_through``) and its stream: batch numbers start anew with a
-new checkpoint, whose lines are new ones. A micro-batch merges its lines into the months
-it touches, skipping months that already hold it (a replay after a failure),
-and then recomputes those months' report rows from the state and switches
-them in. The cost of a batch depends on the months it touches, not on how
-many batches came before.
+job keeps two tables. The state table lists the orders seen in each ``(month,
+city, category)``. A micro-batch adds its own orders as new partitions and
+leaves the stored ones alone; an order that is listed again (by a later line, or
+a replay after a failure) still counts once. The totals table has one row per
+group with the sum and count of its net amounts. Every month there records
+the last batch merged into it (``applied_through``) and its stream: batch
+numbers start anew with a new checkpoint, whose lines are new ones. A
+micro-batch skips months that already hold it, and then recomputes the report
+rows of the months it touches and switches them in. The cost of a batch depends on the
+months it touches, not on how many batches came before: now and then, a month's
+partitions are folded into one.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +36,37 @@ from lakemart.functions.dates import month_start
 from lakemart.operators.joins import star_join
 from lakemart.plans.reports import REPORT_COLUMNS
 from lakemart.sources import catalog
-from lakemart.streaming.merge import rewrite_partitions, touched_values
+from lakemart.streaming.merge import partition_of, rewrite_partitions
+
+GROUP = ["month", "client_city", "item_category"]
+# Partitions of one month's orders after which they are folded into one.
+MERGE_AFTER = 50
 
 STATE_SCHEMA = StructType(
     [
         StructField("client_city", StringType()),
         StructField("item_category", StringType()),
         StructField("order_id", LongType()),
+        StructField("month", StringType()),
+        StructField("batch", StringType()),
+    ]
+)
+
+BATCH_SCHEMA = StructType(
+    [
+        StructField("client_city", StringType()),
+        StructField("item_category", StringType()),
+        StructField("order_id", LongType()),
+        StructField("net_sum", DecimalType(24, 2)),
+        StructField("net_count", LongType()),
+        StructField("month", StringType()),
+    ]
+)
+
+TOTALS_SCHEMA = StructType(
+    [
+        StructField("client_city", StringType()),
+        StructField("item_category", StringType()),
         StructField("net_sum", DecimalType(24, 2)),
         StructField("net_count", LongType()),
         StructField("applied_through", LongType()),
@@ -63,7 +90,7 @@ REPORT_TABLE_SCHEMA = StructType(
 
 def contributions(lines: DataFrame, client: DataFrame, item: DataFrame) -> DataFrame:
     """One batch's joined lines reduced to ``(month, city, category, order_id)`` sums."""
-    facts = lines.select("order_id", "client_id", "item_id", "order_ts", "net_amount")
+    facts = lines.select("order_id", "client_id", "item_id", "order_ts", "net_amount").where(F.col("order_ts").isNotNull())
     joined = star_join(
         facts,
         [
@@ -82,11 +109,11 @@ def contributions(lines: DataFrame, client: DataFrame, item: DataFrame) -> DataF
     )
 
 
-def merge_state(current: DataFrame, batch: DataFrame, batch_id: int, stream_id: str = "") -> DataFrame:
-    """Per-order sums of the stored state plus one batch's contributions."""
-    columns = ["month", "client_city", "item_category", "order_id", "net_sum", "net_count"]
+def merge_totals(current: DataFrame, batch: DataFrame, batch_id: int, stream_id: str = "") -> DataFrame:
+    """Stored sums of each group plus one batch's contributions."""
+    columns = [*GROUP, "net_sum", "net_count"]
     both = current.select(*columns).unionByName(batch.select(*columns))
-    return both.groupBy("month", "client_city", "item_category", "order_id").agg(
+    return both.groupBy(*GROUP).agg(
         F.sum("net_sum").cast("decimal(24,2)").alias("net_sum"),
         F.sum("net_count").cast("bigint").alias("net_count"),
         F.lit(batch_id).cast("bigint").alias("applied_through"),
@@ -94,13 +121,13 @@ def merge_state(current: DataFrame, batch: DataFrame, batch_id: int, stream_id:
     )
 
 
-def report_from_state(parts: DataFrame) -> DataFrame:
-    """Report rows from per-order state rows (mean truncated to cents)."""
-    per_order = parts.groupBy("month", "client_city", "item_category", "order_id").agg(
-        F.sum("net_sum").alias("net_sum"), F.sum("net_count").alias("net_count")
-    )
-    groups = per_order.groupBy("month", "client_city", "item_category").agg(
-        F.count("order_id").cast("int").alias("order_count"),
+def report_from_state(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Report rows from the listed orders and the group totals (mean truncated to cents)."""
+    counted = orders.select(*GROUP, "order_id").distinct().groupBy(*GROUP).agg(F.count("order_id").alias("orders"))
+    # A union, as cities and categories may be null.
+    both = counted.unionByName(totals.select(*GROUP, "net_sum", "net_count"), allowMissingColumns=True)
+    groups = both.groupBy(*GROUP).agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("int").alias("order_count"),
         F.sum("net_sum").alias("total"),
         F.sum("net_count").alias("n"),
     )
@@ -118,16 +145,18 @@ def report_from_state(parts: DataFrame) -> DataFrame:
 
 
 class SalesReportStream:
-    """Report and state tables of one database, stored below ``root``."""
+    """Report, state and totals tables of one database, stored below ``root``."""
 
     def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark = spark
         self.report_table = f"{database}.rpt_monthly_sales"
         self.state_table = f"{database}.rpt_monthly_sales_state"
+        self.totals_table = f"{database}.rpt_monthly_sales_totals"
         self.root = root.rstrip("/")
 
     def create(self) -> None:
-        catalog.create_table(self.spark, self.state_table, STATE_SCHEMA, f"{self.root}/state", ["month"])
+        catalog.create_table(self.spark, self.state_table, STATE_SCHEMA, f"{self.root}/state", ["month", "batch"])
+        catalog.create_table(self.spark, self.totals_table, TOTALS_SCHEMA, f"{self.root}/totals", ["month"])
         catalog.create_table(
             self.spark, self.report_table, REPORT_TABLE_SCHEMA, f"{self.root}/report", ["month"]
         )
@@ -136,31 +165,57 @@ class SalesReportStream:
         self, lines: DataFrame, client: DataFrame, item: DataFrame, batch_id: int, stream_id: str = ""
     ) -> None:
         staged = f"{self.root}/batches/batch_id={batch_id}/v-{uuid.uuid4().hex[:12]}"
-        contributions(lines, client, item).write.parquet(staged)
-        batch = self.spark.read.parquet(staged)
-        months = touched_values(batch, "month")
+        contributions(lines, client, item).write.partitionBy("month").parquet(staged)
+        batch = self.spark.read.schema(BATCH_SCHEMA).parquet(staged)
+        months = sorted({partition_of(f, "month") for f in batch.inputFiles()})
         if not months:
             return
-        state = self.spark.table(self.state_table).where(F.col("month").isin(months))
-        # Months already holding this batch (a replay) keep their state.
+        totals = self._months(self.totals_table, months)
+        # Months already holding this batch (a replay) keep their totals.
         # One row per touched month: a small list.
         applied = {
             r[0]
-            for r in state.where(F.col("stream_id") == stream_id).groupBy("month").agg(F.max("applied_through").alias("t"))
+            for r in totals.where(F.col("stream_id") == stream_id).groupBy("month").agg(F.max("applied_through").alias("t"))
             .where(F.col("t") >= batch_id)
             .collect()
         }
         todo = [m for m in months if m not in applied]
         if todo:
-            merged = merge_state(
-                state.where(F.col("month").isin(todo)), batch.where(F.col("month").isin(todo)), batch_id, stream_id
-            )
-            rewrite_partitions(self.spark, self.state_table, f"{self.root}/state", "month", todo, merged)
-        current = self.spark.table(self.state_table).where(F.col("month").isin(months))
+            # Orders first: if the batch stops here, its replay lists them again and then adds the totals.
+            self._add_orders(staged, todo)
+            new = batch.where(F.col("month").isin(todo))
+            merged = merge_totals(self._months(self.totals_table, todo), new, batch_id, stream_id)
+            rewrite_partitions(self.spark, self.totals_table, f"{self.root}/totals", "month", todo, merged)
         rewrite_partitions(
             self.spark, self.report_table, f"{self.root}/report", "month", months,
-            report_from_state(current),
+            report_from_state(self._months(self.state_table, months), self._months(self.totals_table, months)),
+        )
+
+    def _months(self, table: str, months: list[str]) -> DataFrame:
+        return self.spark.table(table).where(F.col("month").isin(months))
+
+    def _add_orders(self, folder: str, months: list[str]) -> None:
+        """Add the orders below ``folder`` to the state; fold months that lie in many partitions."""
+        name = uuid.uuid4().hex[:12]
+        catalog.add_partitions(
+            self.spark, self.state_table, [({"month": m, "batch": name}, f"{folder}/month={m}") for m in months]
+        )
+        stored = catalog.partition_values(self.spark, self.state_table)
+        parts = Counter(p["month"] for p in stored)
+        crowded = [m for m in months if parts[m] > MERGE_AFTER]
+        if not crowded:
+            return
+        folded = f"{self.root}/state/_folded/v-{uuid.uuid4().hex[:12]}"
+        orders = self._months(self.state_table, crowded).select(*GROUP, "order_id").distinct()
+        orders.write.partitionBy("month").parquet(folded)
+        # The folded partition comes first: until the others leave, its orders are only listed twice.
+        catalog.add_partitions(
+            self.spark, self.state_table,
+            [({"month": m, "batch": f"{name}-folded"}, f"{folded}/month={m}") for m in crowded],
         )
+        for partition in stored:
+            if partition["month"] in crowded:
+                catalog.drop_partition(self.spark, self.state_table, partition)
 
     def run(self, lines: DataFrame, client: DataFrame, item: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the stream of order ``lines`` against the static dimensions."""
