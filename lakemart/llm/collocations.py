Collocations (op11_collocations): runs of three words are counted only where both pairs are common

Symptom: Counting the runs of words spilled to disk, because each task held a counter for nearly every run of three words in its texts.
Evidence: On 0.51 GB of documents the counting stage sent 164 million rows to the shuffle and spilled 950 MB; only 182 thousand of the 74 million buckets were common enough to be of use.
Fix: Runs of one and two words are counted first; runs of three are counted in a second scan of the texts, and only those without a rare pair.
Effect: at 0.6 GB of input CPU 1372 -> 971 s, shuffle 1.24 -> 0.85 GB, spill 1.40 -> 0.00 GB, read 1.22 -> 1.83 GB, longest task 56 -> 34 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 11092 -> 10256 s, shuffle 15.85 -> 12.07 GB, spill 14.37 -> 6.27 GB, read 12.18 -> 18.20 GB, longest task 148 -> 153 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 0.6 GB of input CPU 465 -> 457 s, shuffle 0.43 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -10,6 +10,8 @@ Most windows hold a run of up to three words that is too rare for any wanted
 phrase. So such runs are first counted in a fixed number of buckets, and a window
 ends before the first one whose bucket is below the wanted count. A
 bucket counts at least what each of its members does, so no wanted phrase is ever cut.
+Nearly all runs of three words are rare, and most of them hold a rare pair. They are
+counted after the pairs, and only where both of their pairs are common.
 """
 
 from __future__ import annotations
@@ -74,13 +76,13 @@ def _later(values: np.ndarray, places: int) -> np.ndarray:
     return np.concatenate([values[places:], np.zeros(min(places, len(values)), values.dtype)])
 
 
-def _runs(hashes: _Hashes, words: list[bytes], salt: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _runs(hashes: _Hashes, words: list[bytes], salt: np.ndarray, longest: int = COUNTED_RUN) -> list[tuple[np.ndarray, np.ndarray]]:
     """For runs of one word, two and so on: each start's bucket, and whether no break is in the run."""
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     word = h != np.uint64(hashes[BREAK])
     run, whole = h, word
     found = [(_bucket(run + salt), whole)]
-    for i in range(1, COUNTED_RUN):
+    for i in range(1, longest):
         run, whole = run * FACTORS[0] + _later(h, i), whole & _later(word, i)
         found.append((_bucket(run + salt), whole))
     return found
@@ -95,25 +97,37 @@ def _salts(langs: list[str]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(lang) for lang in langs], np.uint64)
 
 
-def common_buckets(texts: DataFrame, min_count: int) -> bytes:
-    """A bit per bucket: whether its runs of words occur ``min_count`` times together.
+def run_counts(texts: DataFrame, common: bytes | None = None) -> DataFrame:
+    """How often (``n``) the runs of a ``bucket`` occur, in one row or several.
 
-    The size is fixed by ``BUCKET_BITS``, however large the input.
+    Counts the runs of one and two words or, given their ``common`` buckets, the runs
+    of three words that hold no rare pair.
     """
 
     def make():
         hashes = _Hashes()
+        known = None if common is None else np.frombuffer(common, np.uint8)
 
         def apply(cols):
             words, text = _words(cols)
-            runs = _runs(hashes, words, _salts(cols["lang"].to_pylist())[text])
-            buckets, counts = np.unique(np.concatenate([bucket[whole] for bucket, whole in runs]), return_counts=True)
+            salt = _salts(cols["lang"].to_pylist())[text]
+            if known is None:
+                found = np.concatenate([bucket[whole] for bucket, whole in _runs(hashes, words, salt, COUNTED_RUN - 1)])
+            else:
+                *_, (pair, both), (bucket, whole) = _runs(hashes, words, salt)
+                both = both & _is_set(known, pair)
+                found = bucket[whole & both & _later(both, 1)]
+            buckets, counts = np.unique(found, return_counts=True)
             return {"bucket": buckets.astype(np.int64), "n": counts}
 
         return apply
 
-    counted = map_slices(texts, make, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    often = counted.where(F.col("n") >= min_count)
+    return map_slices(texts, make, "bucket long, n long")
+
+
+def often_counted(counts: DataFrame, min_count: int) -> np.ndarray:
+    """A bit per bucket: whether it is counted ``min_count`` times in all."""
+    often = counts.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     # 4,096 values of 4 kB at most.
     parts = often.groupBy((F.col("bucket") / BITMAP_BITS).cast("long").alias("part")).agg(
         F.bitmap_construct_agg(F.col("bucket") % BITMAP_BITS).alias("bits")
@@ -122,7 +136,16 @@ def common_buckets(texts: DataFrame, min_count: int) -> bytes:
     for part, value in parts.collect():
         at = part * BITMAP_BITS // 8
         bits[at : at + len(value)] = np.frombuffer(value, np.uint8)
-    return bits.tobytes()
+    return bits
+
+
+def common_buckets(texts: DataFrame, min_count: int) -> bytes:
+    """A bit per bucket: whether it may hold a run of words that occurs ``min_count`` times.
+
+    The size is fixed by ``BUCKET_BITS``, however large the input.
+    """
+    short = often_counted(run_counts(texts), min_count)
+    return (short | often_counted(run_counts(texts, short.tobytes()), min_count)).tobytes()
 
 
 def _is_set(bits: np.ndarray, at: np.ndarray) -> np.ndarray:

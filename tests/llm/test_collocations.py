@@ -68,3 +68,11 @@ def test_counts_beyond_64_bits(spark, monkeypatch):
 
 def test_no_rows(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_runs_with_a_rare_pair_are_not_counted(spark):
+    texts = spark.createDataFrame([(f"new york city x{i}", "en") for i in range(50)], "text string, lang string")
+    short = collocations.run_counts(texts)
+    assert short.agg({"n": "sum"}).first()[0] == 50 * (4 + 3)
+    common = collocations.often_counted(short, 50).tobytes()
+    assert collocations.run_counts(texts, common).agg({"n": "sum"}).first()[0] == 50
