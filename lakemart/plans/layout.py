layout_before_after: each layout's report is not computed again to compare the results

Symptom: After timing the report on both layouts, the job computed it three more times on each layout to count and compare the rows.
Evidence: On 2.0 million order lines it read 29.7 million rows; the report was evaluated 18 times, 12 of them for the timings.
Fix: The first, untimed run of each layout stores its result, and these results are counted and compared. The comparison is one grouping instead of two differences. The five timed runs and the stored plans are as before.
Effect: at 1 GB of input CPU 1218 -> 716 s, shuffle 5.27 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.64 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3854 -> 2751 s, shuffle 31.68 -> 24.13 GB, spill 0.95 -> 0.80 GB, read 14.56 -> 11.25 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 1246 -> 1246 MB; with hot keys, at 1 GB of input CPU 986 -> 1005 s, shuffle 4.92 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.62 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -79,16 +79,20 @@ class Warehouse:
 
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     """Whether two results hold the same rows with the same multiplicities."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    copies = a.withColumn("_copies", F.lit(1)).unionAll(b.withColumn("_copies", F.lit(-1)))
+    return copies.groupBy(*a.columns).agg(F.sum("_copies").alias("_more")).where("_more <> 0").isEmpty()
 
 
-def timed_runs(df_factory, runs: int = 5) -> tuple[float, str]:
-    """Median seconds of ``runs`` evaluations after one discarded run, and the plan.
+def timed_runs(df_factory, path: str, runs: int = 5) -> tuple[DataFrame, float, str]:
+    """The result, median seconds of ``runs`` evaluations after a first one, and the plan.
 
-    Each run rebuilds the DataFrame and writes it to the ``noop`` sink, which
-    evaluates every column (``count()`` would let Spark skip columns).
+    The first run is not timed; it stores the result at ``path``, from where it is
+    returned. Each timed run rebuilds the DataFrame and writes it to the ``noop`` sink,
+    which evaluates every column (``count()`` would let Spark skip columns).
     """
-    df_factory().write.format("noop").mode("overwrite").save()
+    first = df_factory()
+    first.write.parquet(path)
+    result = first.sparkSession.read.schema(first.schema).parquet(path)
     seconds = []
     plan = ""
     for _ in range(runs):
@@ -97,7 +101,7 @@ def timed_runs(df_factory, runs: int = 5) -> tuple[float, str]:
         df.write.format("noop").mode("overwrite").save()
         seconds.append(time.perf_counter() - start)
         plan = plan or physical_plan(df)
-    return statistics.median(seconds), plan
+    return result, statistics.median(seconds), plan
 
 
 def physical_plan(df: DataFrame) -> str:
@@ -229,9 +233,8 @@ def layout_before_after(spark: SparkSession, base: str, year: int = 2025) -> Dat
     plain.store_plain(*inputs)
     tuned = Warehouse(spark, Workspace.create(spark, "tuned"))
     tuned.store_tuned(*inputs)
-    plain_seconds, plain_plan = timed_runs(lambda: plain.report(year))
-    tuned_seconds, tuned_plan = timed_runs(lambda: tuned.report(year))
-    a, b = plain.report(year), tuned.report(year)
+    a, plain_seconds, plain_plan = timed_runs(lambda: plain.report(year), plain.ws.path("report"))
+    b, tuned_seconds, tuned_plan = timed_runs(lambda: tuned.report(year), tuned.ws.path("report"))
     result = spark.createDataFrame(
         [(a.count(), b.count(), same_multiset(a, b))],
         StructType(

@@ -3,6 +3,8 @@ range skipping, compression ranking, footer encodings, table info, compaction.""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from conftest import rows_of, sql_rows
 from pyspark.sql import functions as F
 
@@ -87,6 +89,26 @@ def test_before_after_same_results(spark, sf001):
     assert row.same and row.plain_rows == row.tuned_rows > 0
 
 
+def test_before_after_compares_results_of_its_first_runs(spark, sf001, monkeypatch):
+    made = []
+    report = layout.Warehouse.report
+    monkeypatch.setattr(layout.Warehouse, "report", lambda self, year: made.append(year) or report(self, year))
+    assert layout.layout_before_after(spark, sf001).first().same
+    assert len(made) == 2 * (1 + 5)
+
+
+def test_same_multiset_counts_repeats_and_nulls(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "k string, v decimal(9,2)")
+
+    a = [("x", None), (None, None), ("x", None), ("y", Decimal("1.50"))]
+    assert layout.same_multiset(rows(*a), rows(*reversed(a)))
+    assert layout.same_multiset(rows(), rows())
+    assert not layout.same_multiset(rows(*a), rows(*a[1:]))
+    assert not layout.same_multiset(rows(*a[1:]), rows(*a))
+    assert not layout.same_multiset(rows(*a), rows(*a[1:], (None, None)))
+
+
 def test_compaction_keeps_rows_and_reduces_files(spark, sf001, duck):
     from lakemart.sources import catalog
 
