Near-duplicates (op3_minhash_near_dedup): only shared buckets and texts in pairs are shuffled

Symptom: Finding near-duplicates moved almost nine times its input through the shuffle.
Evidence: On 0.51 GB it wrote 4,469 MB of shuffle. All 15.1 million bucket entries were shuffled five times, though only 645 thousand were in a bucket with another class; all texts were shuffled three times, twice for fewer than 13 thousand pairs.
Fix: Entries of buckets with several classes are stored once, and all later steps use these. Before texts are joined to pairs, those that are in no pair are left out; the planner broadcasts the list of ids only if its stored size is under the session's broadcast limit, and joins by shuffle otherwise.
Effect: at 0.6 GB of input CPU 1011 -> 736 s, shuffle 5.15 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 5.86 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 6263 -> 3779 s, shuffle 60.50 -> 18.50 GB, spill 11.57 -> 5.80 GB, read 65.55 -> 58.84 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 1383 -> 1040 MB; with hot keys, at 0.6 GB of input CPU 997 -> 870 s, shuffle 3.43 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.32 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -7,6 +7,7 @@
 2. Documents with the same set form a class; one sketch stands for it.
 3. Classes that agree in a band of registers become candidates: each member of
    such a bucket is paired with two others, so a bucket of n classes gives at most 2n pairs.
+   Most buckets hold a single class; only the others are kept for this and the later steps.
 4. Both registers and both set sizes give the likelihood of every similarity;
    pairs whose most likely similarity is far below the threshold are dropped.
 5. The rest are confirmed on their full shingle sets. Confirmed links form
@@ -92,44 +93,42 @@ def sketch(docs: DataFrame, shingle: int) -> DataFrame:
     return map_slices(docs.select("doc_id", "text"), make, schema)
 
 
-def bucket_keys(classes: DataFrame) -> DataFrame:
-    """``id``, ``component`` and ``key`` of every bucket that a class is in, one per band."""
-    return classes.select("id", "component", F.posexplode("bands").alias("band", "value")).select(
-        "id", "component", F.xxhash64("band", "value").alias("key")
-    )
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """``id`` and ``key`` of the classes in each bucket that holds several; a class is in one bucket per band."""
+    keys = classes.select("id", F.posexplode("bands").alias("band", "value")).select("id", F.xxhash64("band", "value").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("greatest")).where("least < greatest")
+    return keys.join(stored(shared.select("key"), "shared-buckets"), "key", "left_semi").select("id", "key")
 
 
-def candidate_pairs(classes: DataFrame, again: bool = False) -> DataFrame:
+def candidate_pairs(members: DataFrame, again: bool = False) -> DataFrame:
     """Pairs of classes (``a`` > ``b``) that share a bucket but no ``component`` yet.
 
     Each member is paired with two others: the bucket's first and last or, ``again``, two
     that differ from bucket to bucket. Buckets of a single component have nothing to add.
     """
-    keys = bucket_keys(classes)
     order = F.xxhash64("id", "key") if again else F.col("id")
     member = F.struct("id", "component")
-    hubs = keys.groupBy("key").agg(
+    hubs = members.groupBy("key").agg(
         F.min_by(member, order).alias("first"),
         F.max_by(member, order).alias("last"),
         F.min("component").alias("least"),
         F.max("component").alias("greatest"),
     )
     hubs = stored(hubs.where("least < greatest").select("key", F.array("first", "last").alias("hubs")), "buckets")
-    met = keys.join(hubs, "key").select("id", "component", F.explode("hubs").alias("hub")).where("component <> hub.component")
+    met = members.join(hubs, "key").select("id", "component", F.explode("hubs").alias("hub")).where("component <> hub.component")
     return met.select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
 
 
-def overlapping_pairs(classes: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
+def overlapping_pairs(members: DataFrame, docs: DataFrame, shingle: int, threshold: int) -> DataFrame:
     """All pairs (``a`` > ``b``) of different components that may reach ``threshold``, from buckets not fully compared.
 
     Shingles are put in one order, rarest first. The first one that two sets share leaves
     each set a rest, and the shorter rest bounds what they have in common. Only shingles
     found in several components count, since no other can be shared by such a pair.
     """
-    keys = bucket_keys(classes)
-    mixed = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("greatest"))
+    mixed = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("greatest"))
     mixed = stored(mixed.where("n > 3 AND least < greatest").select("key"), "mixed-buckets")
-    members = stored(keys.join(mixed, "key", "left_semi").select("id", "component").distinct(), "mixed-members")
+    members = stored(members.join(mixed, "key", "left_semi").select("id", "component").distinct(), "mixed-members")
 
     def make():
         def apply(cols):
@@ -208,8 +207,11 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, shingle: int, threshold:
 
         return apply
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    read = stored(pairs, "pairs").join(_side(texts, "a", text_a="text"), "a").join(_side(texts, "b", text_b="text"), "b")
+    pairs = stored(pairs, "pairs")
+    # Stored, so that its size is known before the texts are moved: they stay where they are if it is small.
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(paired, "id", "left_semi")
+    read = pairs.join(_side(texts, "a", text_a="text"), "a").join(_side(texts, "b", text_b="text"), "b")
     return map_slices(read, confirm, "a long, b long", rows=128)
 
 
@@ -230,19 +232,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = THRESHOL
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
         "classes",
     )
-    alone = classes.withColumn("component", F.col("id"))
+    members = stored(bucket_members(classes), "bucket-members")
+    alone = members.withColumn("component", F.col("id"))
     links = stored(confirmed_links(likely_pairs(candidate_pairs(alone), classes, threshold), docs, shingle, threshold), "links")
     groups = stored(components(links), "groups")
 
-    def grouped_classes():
-        return classes.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    def grouped_members():
+        return members.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
 
     # Two members may have met only beside a third that is like neither: look again where groups still differ.
-    again = likely_pairs(candidate_pairs(grouped_classes(), again=True), classes, threshold)
+    again = likely_pairs(candidate_pairs(grouped_members(), again=True), classes, threshold)
     more = stored(confirmed_links(again, docs, shingle, threshold), "links")
     if not more.isEmpty():
         groups = stored(components(groups.unionAll(more).toDF("a", "b")), "groups")
-    left = overlapping_pairs(grouped_classes(), docs, shingle, threshold)
+    left = overlapping_pairs(grouped_members(), docs, shingle, threshold)
     more = stored(confirmed_links(left, docs, shingle, threshold), "links")
     if not more.isEmpty():
         groups = components(groups.unionAll(more).toDF("a", "b"))

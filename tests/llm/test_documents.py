@@ -62,6 +62,19 @@ def test_near_duplicates_within_a_passage_shared_by_very_many(spark):
     assert [(r.doc_id, r.component_id) for r in rows] == [(800, 700)]
 
 
+def test_only_buckets_of_several_classes_are_kept(spark):
+    bands = [(1, [5, 6, 7]), (2, [5, 8, 9]), (3, [6, 5, 9]), (4, [0, 1, 2]), (4, [0, 3, 4])]
+    members = near_dedup.bucket_members(spark.createDataFrame(bands, "id long, bands array<long>")).collect()
+    assert sorted(r.id for r in members) == [1, 2, 2, 3] and len({r.key for r in members}) == 2
+
+
+def test_repeated_and_missing_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (1, text), (1, "other words of the same id"), (None, text), (2, text + " more"), (3, None), (3, None)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(1, 1, True)] * 3 + [(2, 1, False)] + [(3, 3, True)] * 2
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 130)] + [(5, i) for i in range(6, 40)] + [(7, 7), (3, None), (2, 200), (200, 2)]
     found = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
